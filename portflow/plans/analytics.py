@@ -193,3 +193,12 @@ def port_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_port_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.normalize_port_names(t.port_calls(spark, tables_dir))
+
+
+# -- models -----------------------------------------------------------------
+
+def stay_outlier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score newer call durations for the source's outlier marker (trained on older years)."""
+    from portflow.operators.outliers import stay_outlier_scores
+
+    return stay_outlier_scores(t.call_times(spark, tables_dir))

@@ -1,0 +1,157 @@
+"""Fact tables maintained continuously from streams of subject rows.
+
+Both facts are a left join of a parent stream (calls, movements) with a child
+stream (durations, container lines) that may arrive in any order.  A
+stream-stream outer join would have to guess when a parent's children stop
+arriving; instead each micro-batch (``foreachBatch``):
+
+1. appends its rows to durable *bronze* copies of the two inputs, partitioned
+   by ``bucket`` (a hash of the join key) and by the batch id;
+2. recomputes the fact for the buckets the batch touched, from the bronze
+   rows of those buckets only (partition pruning), with the same batch
+   operator as ``operators.facts``;
+3. overwrites just those bucket partitions of the fact table (dynamic
+   partition overwrite).
+
+Every write is keyed by batch id or bucket, so a micro-batch replayed after a
+failure or restart rewrites the same partitions with the same rows: nothing
+is lost or emitted twice, and a parent that first arrived without children
+is replaced, not duplicated, once they arrive.  Progress lives in the
+streaming checkpoint; the fact table is always the batch fact of everything
+processed so far.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from portflow.operators import facts
+from portflow.sources.tables import (
+    CALL_TIME_COLUMNS,
+    CARGO_MOVE_COLUMNS,
+    CONTAINER_LINE_COLUMNS,
+    PORT_CALL_COLUMNS,
+)
+
+
+@dataclass(frozen=True)
+class KeyedJoinSpec:
+    key: str
+    parent_columns: list[str]
+    child_columns: list[str]
+    build: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+BERTHING = KeyedJoinSpec("id_atracacao", PORT_CALL_COLUMNS, CALL_TIME_COLUMNS, facts.berthing_fact)
+CARGO = KeyedJoinSpec("id_carga", CARGO_MOVE_COLUMNS, CONTAINER_LINE_COLUMNS, facts.cargo_fact)
+
+
+def _bucket(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _tagged(stream: DataFrame, side: str, key: str, buckets: int, parent_type, child_type) -> DataFrame:
+    row = F.struct(*[F.col(c) for c in stream.columns])
+    empty = F.lit(None)
+    return stream.select(
+        F.lit(side).alias("side"),
+        _bucket(key, buckets).alias("bucket"),
+        (row if side == "parent" else empty.cast(parent_type)).alias("parent"),
+        (row if side == "child" else empty.cast(child_type)).alias("child"),
+    )
+
+
+class _Batcher:
+    """The foreachBatch function: land bronze rows, rebuild touched buckets."""
+
+    def __init__(self, spec: KeyedJoinSpec, parent_schema, child_schema, root: str, buckets: int):
+        self.spec = spec
+        self.parent_schema = parent_schema
+        self.child_schema = child_schema
+        self.root = root
+        self.buckets = buckets
+
+    def _bronze(self, side: str) -> str:
+        return os.path.join(self.root, "bronze", side)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # Land both sides; dynamic overwrite of (bucket, batch_id) makes a replay idempotent.
+        for side, schema in (("parent", self.parent_schema), ("child", self.child_schema)):
+            part = rows.where(F.col("side") == side).select(f"{side}.*", "bucket", "batch_id")
+            (
+                part.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "batch_id")
+                .parquet(self._bronze(side))
+            )
+        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        parent = self._read_bronze(spark, "parent", self.parent_schema, touched)
+        child = self._read_bronze(spark, "child", self.child_schema, touched)
+        fact = self.spec.build(parent, child).withColumn("bucket", _bucket(self.spec.key, self.buckets))
+        (
+            fact.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(os.path.join(self.root, "fact"))
+        )
+
+    def _read_bronze(self, spark: SparkSession, side: str, schema, touched: list[int]) -> DataFrame:
+        path = self._bronze(side)
+        full = T.StructType(
+            schema.fields + [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())]
+        )
+        df = spark.read.schema(full).parquet(path)
+        return df.where(F.col("bucket").isin(touched)).drop("bucket", "batch_id")
+
+
+def start_keyed_join_stream(
+    spark: SparkSession,
+    spec: KeyedJoinSpec,
+    parent_dir: str,
+    child_dir: str,
+    root: str,
+    buckets: int = 64,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the incremental fact build over two Parquet folders that receive new files.
+
+    ``root`` holds the checkpoint, the bronze copies and the fact table; keep
+    ``buckets`` fixed for a given ``root``.
+    """
+    parent_schema = spark.read.parquet(parent_dir).select(*spec.parent_columns).schema
+    child_schema = spark.read.parquet(child_dir).select(*spec.child_columns).schema
+
+    def source(path: str, schema):
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
+
+    ptype = T.StructType(parent_schema.fields)
+    ctype = T.StructType(child_schema.fields)
+    tagged = _tagged(source(parent_dir, parent_schema), "parent", spec.key, buckets, ptype, ctype).unionByName(
+        _tagged(source(child_dir, child_schema), "child", spec.key, buckets, ptype, ctype)
+    )
+    batcher = _Batcher(spec, parent_schema, child_schema, root, buckets)
+    writer = tagged.writeStream.foreachBatch(batcher).option(
+        "checkpointLocation", os.path.join(root, "checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_fact(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The fact table built so far (all buckets), in fact column order."""
+    return spark.read.parquet(os.path.join(root, "fact")).select(*columns)
