@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+DAY_FIRST_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,13 +26,16 @@ def parse_day_first(c: Column | str) -> Column:
     """
     s = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, DAY_FIRST_PATTERN, i).cast("int")
+    # One shape check, then fixed-position fields: far cheaper than a regex
+    # extraction per field.
+    def part(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
 
     return F.when(
         s.rlike(DAY_FIRST_PATTERN),
         F.try_make_timestamp_ntz(
-            part(3), part(2), part(1), part(4), part(5), part(6).cast("decimal(8,6)")
+            part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2),
+            F.substring(s, 18, 2).cast("decimal(8,6)"),
         ),
     )
 

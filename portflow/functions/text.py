@@ -25,8 +25,14 @@ def is_marker(c: Column | str) -> Column:
 def is_near_marker(c: Column | str) -> Column:
     """True for cells that are the marker only after trimming and case folding."""
     s = _col(c)
-    folded = F.lower(F.regexp_replace(s, _OUTER_SPACE, ""))
-    return (s != F.lit(OUTLIER_MARKER)) & (folded == F.lit(OUTLIER_MARKER.lower()))
+    lowered = F.lower(s)
+    folded = F.regexp_replace(lowered, _OUTER_SPACE, "")
+    # Cheap containment test first; the Unicode-aware trim only runs on candidates.
+    return (
+        lowered.contains(OUTLIER_MARKER.lower())
+        & (s != F.lit(OUTLIER_MARKER))
+        & (folded == F.lit(OUTLIER_MARKER.lower()))
+    )
 
 
 def sentinel_to_null(df: DataFrame, marker: str = OUTLIER_MARKER) -> DataFrame:
