@@ -118,7 +118,7 @@ def berth_productivity(calls_latest: DataFrame, moves: DataFrame) -> DataFrame:
         .where(F.col("b").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull())
     )
     kg = (
-        distinct_moves(moves)
+        distinct_moves(moves, ["id_atracacao", "vl_peso_carga_bruta"])
         .where(F.col("id_atracacao").isNotNull())
         .groupBy("id_atracacao")
         .agg(F.sum(parse_decimal_comma("vl_peso_carga_bruta")).alias("kg"))

@@ -21,9 +21,32 @@ from portflow.sources.tables import CARGO_MOVE_COLUMNS
 GROSS = "vl_peso_carga_bruta"
 
 
-def distinct_moves(moves: DataFrame) -> DataFrame:
-    """Distinct movement lines (exact repeats count once, NULL equal to NULL)."""
-    return moves.select(*CARGO_MOVE_COLUMNS).distinct()
+def row_fingerprint(columns: list[str]) -> list[F.Column]:
+    """A 128-bit fingerprint of a row: two independent xxhash64 values.
+
+    Each column enters as ``(is_null, value)``, so NULLs in different
+    positions and values split differently across columns never collide by
+    construction; the chance of an accidental collision among n rows is about
+    n^2 / 2^129.
+    """
+    parts = [F.struct(F.col(c).isNull(), F.col(c)) for c in columns]
+    return [
+        F.xxhash64(*parts).alias("_fp1"),
+        F.xxhash64(F.lit("portflow-row"), *parts).alias("_fp2"),
+    ]
+
+
+def distinct_moves(moves: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct movement lines (exact repeats count once, NULL equal to NULL).
+
+    With ``columns``, only those columns are kept: rows are deduplicated by a
+    fingerprint of the whole line, so the shuffle carries the needed columns
+    plus 16 bytes instead of every column of the line.
+    """
+    if columns is None:
+        return moves.select(*CARGO_MOVE_COLUMNS).distinct()
+    fp = row_fingerprint(CARGO_MOVE_COLUMNS)
+    return moves.select(*columns, *fp).distinct().drop("_fp1", "_fp2")
 
 
 def with_call(moves: DataFrame, calls_latest: DataFrame, *call_cols: str) -> DataFrame:
@@ -42,7 +65,9 @@ def _sum_or_zero(c: F.Column) -> F.Column:
 
 def monthly_port_throughput(moves: DataFrame, calls_latest: DataFrame) -> DataFrame:
     """Movements, gross weight and TEU per installation and berthing month."""
-    m = with_call(distinct_moves(moves), calls_latest, "cdtup", "data_atracacao")
+    m = with_call(
+        distinct_moves(moves, ["id_atracacao", GROSS, "teu"]), calls_latest, "cdtup", "data_atracacao"
+    )
     berthed = parse_day_first("data_atracacao")
     gross = _gross()
     return (
@@ -66,7 +91,7 @@ def monthly_port_throughput(moves: DataFrame, calls_latest: DataFrame) -> DataFr
 def commodity_top_by_year(moves: DataFrame, k: int = 10) -> DataFrame:
     """The k commodities with the greatest gross weight per file year."""
     agg = (
-        distinct_moves(moves)
+        distinct_moves(moves, ["file_year", "cd_mercadoria", GROSS])
         .where(F.col("cd_mercadoria").isNotNull())
         .groupBy("file_year", "cd_mercadoria")
         .agg(_sum_or_zero(_gross()).alias("gross_weight"), F.count(F.lit(1)).alias("movements"))
@@ -82,7 +107,8 @@ def commodity_top_by_year(moves: DataFrame, k: int = 10) -> DataFrame:
 
 
 def container_share_by_port(moves: DataFrame, calls_latest: DataFrame) -> DataFrame:
-    m = with_call(distinct_moves(moves), calls_latest, "cdtup")
+    cols = ["id_atracacao", "file_year", "carga_geral_acondicionamento"]
+    m = with_call(distinct_moves(moves, cols), calls_latest, "cdtup")
     return (
         m.groupBy("cdtup", "file_year")
         .agg(
@@ -95,7 +121,7 @@ def container_share_by_port(moves: DataFrame, calls_latest: DataFrame) -> DataFr
 
 def navigation_type_mix(moves: DataFrame) -> DataFrame:
     agg = (
-        distinct_moves(moves)
+        distinct_moves(moves, ["file_year", "tipo_navegacao", GROSS])
         .groupBy("file_year", "tipo_navegacao")
         .agg(F.count(F.lit(1)).alias("movements"), _sum_or_zero(_gross()).alias("gross_weight"))
     )
@@ -108,7 +134,7 @@ def navigation_type_mix(moves: DataFrame) -> DataFrame:
 
 def origin_destination_flows(moves: DataFrame) -> DataFrame:
     return (
-        distinct_moves(moves)
+        distinct_moves(moves, ["origem", "destino", "file_year", GROSS])
         .groupBy("origem", "destino", "file_year")
         .agg(F.count(F.lit(1)).alias("movements"), F.sum(_gross()).alias("gross_weight"))
     )
@@ -116,7 +142,7 @@ def origin_destination_flows(moves: DataFrame) -> DataFrame:
 
 def commodity_rank_per_port(moves: DataFrame, calls_latest: DataFrame) -> DataFrame:
     """Every commodity ranked within its installation by movements (no ties)."""
-    m = distinct_moves(moves).where(F.col("cd_mercadoria").isNotNull())
+    m = distinct_moves(moves, ["id_atracacao", "cd_mercadoria"]).where(F.col("cd_mercadoria").isNotNull())
     m = m.join(calls_latest.select("id_atracacao", "cdtup"), on="id_atracacao", how="inner")
     agg = m.groupBy("cdtup", "cd_mercadoria").agg(F.count(F.lit(1)).alias("movements"))
     w = Window.partitionBy("cdtup").orderBy(F.desc("movements"), F.asc("cd_mercadoria"))
@@ -124,7 +150,7 @@ def commodity_rank_per_port(moves: DataFrame, calls_latest: DataFrame) -> DataFr
 
 
 def port_trade_balance(moves: DataFrame, calls_latest: DataFrame) -> DataFrame:
-    m = with_call(distinct_moves(moves), calls_latest, "cdtup")
+    m = with_call(distinct_moves(moves, ["id_atracacao", "file_year", "sentido", GROSS]), calls_latest, "cdtup")
     g = _gross()
     emb = F.when(F.col("sentido") == "Embarcados", g)
     dis = F.when(F.col("sentido") == "Desembarcados", g)
@@ -138,7 +164,7 @@ def port_trade_balance(moves: DataFrame, calls_latest: DataFrame) -> DataFrame:
 def moves_per_call(moves: DataFrame) -> DataFrame:
     """Per call id: movements, containerised, gross weight and distinct commodities."""
     return (
-        distinct_moves(moves)
+        distinct_moves(moves, ["id_atracacao", "carga_geral_acondicionamento", GROSS, "cd_mercadoria"])
         .where(F.col("id_atracacao").isNotNull())
         .groupBy("id_atracacao")
         .agg(

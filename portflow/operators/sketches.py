@@ -46,7 +46,7 @@ def approx_heavy_commodities(
 def distinct_commodities_per_port(
     moves: DataFrame, calls_latest: DataFrame, lg_config_k: int = 14
 ) -> DataFrame:
-    m = with_call(distinct_moves(moves), calls_latest, "cdtup")
+    m = with_call(distinct_moves(moves, ["id_atracacao", "file_year", "cd_mercadoria"]), calls_latest, "cdtup")
     return m.groupBy("cdtup", "file_year").agg(
         F.count(F.lit(1)).alias("movements"),
         F.coalesce(

@@ -344,3 +344,73 @@ SELECT id_atracacao,
     for c in ["t_espera_atracacao", "t_espera_inicio_op", "t_operacao", "t_espera_desatracacao",
               "t_atracado", "t_estadia"]
 ) + ",\n  file_year FROM call_times"
+
+# The current call table: the latest version of every call id.
+UPSERT_BERTHING_FACT_SQL = CURRENT_CALLS_SQL
+
+STREAM_MONTHLY_CARGO_TOTALS_SQL = f"""
+SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month_start, cd_mercadoria, count(*) AS movements,
+       CAST(coalesce(sum({dec('vl_peso_carga_bruta')}), 0) AS DECIMAL(28,2)) AS gross_weight
+FROM {DISTINCT_MOVES} m GROUP BY ALL
+"""
+
+_STRING_COLUMNS = {
+    "port_calls": [
+        "cdtup", "id_berco", "berco", "porto_atracacao", "apelido_instalacao", "complexo_portuario",
+        "tipo_autoridade", "data_atracacao", "data_chegada", "data_desatracacao",
+        "data_inicio_operacao", "data_termino_operacao", "tipo_operacao", "tipo_navegacao",
+        "terminal", "municipio", "uf", "sguf", "regiao_geografica",
+    ],
+    "call_times": [
+        "t_espera_atracacao", "t_espera_inicio_op", "t_operacao", "t_espera_desatracacao",
+        "t_atracado", "t_estadia",
+    ],
+    "cargo_moves": [
+        "origem", "destino", "cd_mercadoria", "tipo_operacao_carga", "carga_geral_acondicionamento",
+        "conteiner_estado", "tipo_navegacao", "flag_autorizacao", "natureza_carga", "sentido", "teu",
+        "qt_carga", "vl_peso_carga_bruta",
+    ],
+    "container_lines": ["cd_mercadoria_conteinerizada", "vl_peso_carga_conteinerizada"],
+}
+
+SENTINEL_CENSUS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} = 'Valor Discrepante') AS exact,
+       count(*) FILTER (WHERE {c} <> 'Valor Discrepante'
+                        AND lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) = 'valor discrepante') AS near
+FROM {t}"""
+    for t, cols in _STRING_COLUMNS.items()
+    for c in cols
+)
+
+_BERTH_CALLS = f"""
+iv AS (SELECT id_berco, id_atracacao, s, e FROM (
+         SELECT id_berco, id_atracacao, {ts('data_atracacao')} AS s, {ts('data_desatracacao')} AS e
+         FROM ({CURRENT_CALLS_SQL}))
+       WHERE id_berco IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL AND e > s)
+"""
+
+BERTH_TURNAROUND_GAPS_SQL = f"""
+WITH {_BERTH_CALLS},
+o AS (SELECT *, lag(id_atracacao) OVER w AS prev_id, lag(e) OVER w AS prev_e
+      FROM iv WINDOW w AS (PARTITION BY id_berco ORDER BY s, id_atracacao))
+SELECT id_berco, id_atracacao, prev_id AS prev_id_atracacao, {hours('prev_e', 's')} AS gap_hours FROM o
+"""
+
+BERTH_OVERLAP_CONFLICTS_SQL = f"""
+WITH {_BERTH_CALLS}
+SELECT a.id_berco, a.id_atracacao AS id_a, b.id_atracacao AS id_b,
+       {hours('greatest(a.s, b.s)', 'least(a.e, b.e)')} AS overlap_hours
+FROM iv a JOIN iv b ON a.id_berco = b.id_berco AND a.id_atracacao < b.id_atracacao
+ AND a.s < b.e AND b.s < a.e
+"""
+
+BERTH_BUSY_PERIODS_SQL = f"""
+WITH {_BERTH_CALLS},
+o AS (SELECT *, max(e) OVER (PARTITION BY id_berco ORDER BY s, e, id_atracacao
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM iv),
+f AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY id_berco ORDER BY s, e, id_atracacao ROWS UNBOUNDED PRECEDING) AS period
+      FROM o)
+SELECT id_berco, min(s) AS period_start, max(e) AS period_end, count(*) AS calls FROM f GROUP BY id_berco, period
+"""

@@ -36,9 +36,21 @@ CASES = {
     "duration_consistency_check": S.DURATION_CONSISTENCY_CHECK_SQL,
     "conform_types": S.CONFORM_TYPES_SQL,
     "sentinel_to_null": S.SENTINEL_TO_NULL_SQL,
+    "sentinel_census": S.SENTINEL_CENSUS_SQL,
+    "berth_turnaround_gaps": S.BERTH_TURNAROUND_GAPS_SQL,
+    "berth_overlap_conflicts": S.BERTH_OVERLAP_CONFLICTS_SQL,
+    "berth_busy_periods": S.BERTH_BUSY_PERIODS_SQL,
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_current_call_table_matches_reference_sql(spark, data_root, folder):
+    from portflow.plans.pipeline import upsert_berthing_fact
+
+    tables_dir = f"{data_root}/{folder}"
+    assert_same_rows(upsert_berthing_fact(spark, tables_dir), duck(tables_dir), S.UPSERT_BERTHING_FACT_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
