@@ -414,3 +414,52 @@ f AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE 0 END
       FROM o)
 SELECT id_berco, min(s) AS period_start, max(e) AS period_end, count(*) AS calls FROM f GROUP BY id_berco, period
 """
+
+# -- the steps of the fact jobs (portflow.plans.steps) ----------------------
+
+_DATES = ["data_atracacao", "data_chegada", "data_desatracacao", "data_inicio_operacao", "data_termino_operacao"]
+
+PARSE_DAY_FIRST_SQL = "SELECT id_atracacao, " + ", ".join(f"{ts(c)} AS {c}" for c in _DATES) + " FROM port_calls"
+
+YEAR_MONTH_SQL = f"""
+SELECT id_atracacao,
+       CAST(year({ts('data_atracacao')}) AS INTEGER) AS berth_year,
+       CAST(month({ts('data_atracacao')}) AS INTEGER) AS berth_month,
+       CAST(year({ts('data_inicio_operacao')}) AS INTEGER) AS start_year,
+       CAST(month({ts('data_inicio_operacao')}) AS INTEGER) AS start_month
+FROM port_calls
+"""
+
+PADDED_MONTH_SQL = f"""
+SELECT id_atracacao, lpad(CAST(month({ts('data_inicio_operacao')}) AS VARCHAR), 2, '0') AS mes_inicio_operacao
+FROM port_calls
+"""
+
+JOIN_CALL_TIMES_SQL = """
+SELECT c.*, t.t_espera_atracacao, t.t_espera_inicio_op, t.t_operacao, t.t_espera_desatracacao,
+       t.t_atracado, t.t_estadia
+FROM port_calls c LEFT JOIN call_times t ON c.id_atracacao = t.id_atracacao
+"""
+
+JOIN_CARGO_DETAIL_SQL = """
+SELECT m.*, l.cd_mercadoria_conteinerizada, l.vl_peso_carga_conteinerizada
+FROM cargo_moves m LEFT JOIN container_lines l ON m.id_carga = l.id_carga
+"""
+
+CONTAINER_FLAG_SQL = """
+SELECT id_carga, carga_geral_acondicionamento,
+       coalesce(carga_geral_acondicionamento = 'Conteinerizada', false) AS carga_conteinerizada
+FROM cargo_moves
+"""
+
+NET_WEIGHT_SQL = f"""
+SELECT id_carga, carga_conteinerizada, vl_peso_carga_bruta, vl_peso_carga_conteinerizada, peso_liquido
+FROM ({CARGO_FACT_SQL})
+"""
+
+COMMODITY_OVERRIDE_SQL = """
+WITH m AS (SELECT *, coalesce(carga_geral_acondicionamento = 'Conteinerizada', false) AS flag FROM cargo_moves)
+SELECT m.id_carga, flag AS carga_conteinerizada, m.cd_mercadoria AS cd_mercadoria_original,
+       CASE WHEN flag THEN l.cd_mercadoria_conteinerizada ELSE m.cd_mercadoria END AS cd_mercadoria
+FROM m LEFT JOIN container_lines l ON m.id_carga = l.id_carga
+"""

@@ -298,3 +298,33 @@ def upsert_berthing_fact(
     for batch in deliveries(port_calls(spark, tables_dir), list(cutoffs)):
         merge_batch(spark, target, batch)
     return read_current(spark, target)
+
+
+# -- warehouse steps on their own -------------------------------------------
+
+def jdbc_create_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the (empty) warehouse table from the berthing fact's columns and declared types."""
+    from portflow.plans.analytics import berthing_fact
+
+    wh = Warehouse.from_session(spark, "berthing_fact_created")
+    fact = berthing_fact(spark, tables_dir)
+    jdbc.create_table(spark, wh.url, wh.table, fact.schema, wh.properties, DECLARED_TEXT_LENGTHS)
+    return jdbc.read_table(spark, wh.url, wh.table, wh.properties)
+
+
+def jdbc_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create a table sized for the cleaned berthing fact and append every row to it.
+
+    Declared lengths too short for the data are widened to the longest value
+    (and reported by ``conform_types``), so the append never cuts text.
+    """
+    from portflow.plans.analytics import berthing_fact
+
+    wh = Warehouse.from_session(spark, "berthing_fact_appended")
+    fact = sentinel_to_null(berthing_fact(spark, tables_dir))
+    lengths = dict(DECLARED_TEXT_LENGTHS)
+    for name, longest in jdbc.length_violations(fact, lengths):
+        lengths[name] = longest
+    jdbc.create_table(spark, wh.url, wh.table, fact.schema, wh.properties, lengths)
+    jdbc.append_rows(fact, wh.url, wh.table, wh.properties)
+    return jdbc.read_table(spark, wh.url, wh.table, wh.properties)

@@ -3,6 +3,7 @@
 import pytest
 
 from portflow.plans import analytics as A
+from portflow.plans import steps
 from portflow.plans import analytics_sql as S
 from tests.oracle import assert_same_rows, duck
 
@@ -43,6 +44,26 @@ CASES = {
 }
 
 
+STEP_CASES = {
+    "parse_day_first": S.PARSE_DAY_FIRST_SQL,
+    "year_month": S.YEAR_MONTH_SQL,
+    "padded_month": S.PADDED_MONTH_SQL,
+    "join_call_times": S.JOIN_CALL_TIMES_SQL,
+    "join_cargo_detail": S.JOIN_CARGO_DETAIL_SQL,
+    "container_flag": S.CONTAINER_FLAG_SQL,
+    "net_weight": S.NET_WEIGHT_SQL,
+    "commodity_override": S.COMMODITY_OVERRIDE_SQL,
+    "project_columns": S.BERTHING_FACT_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(STEP_CASES))
+def test_steps_match_reference_sql(spark, data_root, folder, name):
+    tables_dir = f"{data_root}/{folder}"
+    assert_same_rows(getattr(steps, name)(spark, tables_dir), duck(tables_dir), STEP_CASES[name])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_current_call_table_matches_reference_sql(spark, data_root, folder):
     from portflow.plans.pipeline import upsert_berthing_fact
