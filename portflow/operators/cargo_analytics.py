@@ -50,9 +50,24 @@ def distinct_moves(moves: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def with_call(moves: DataFrame, calls_latest: DataFrame, *call_cols: str) -> DataFrame:
-    """Attach columns of each movement's (latest) call; NULL for NULL or unknown calls."""
-    right = calls_latest.select("id_atracacao", *call_cols)
-    return moves.join(right, on="id_atracacao", how="left")
+    """Attach columns of each movement's (latest) call; NULL for NULL or unknown calls.
+
+    Movements without a call id can never match.  Rather than letting them all
+    hash to one shuffle partition (a NULL id may be common in the source), the
+    join key is ``(id is NULL, coalesce(id, salt))``: NULL-id rows get a
+    spread-out salt that no call carries, so they are distributed evenly and
+    still match nothing -- one scan, one shuffle.  Hot non-NULL ids are split
+    by AQE's skew-join handling; the call side holds one row per id.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in moves.columns]), F.lit(4096))
+    key = F.struct(
+        F.col("id_atracacao").isNull().alias("n"), F.coalesce(F.col("id_atracacao"), salt).alias("v")
+    )
+    right = calls_latest.select(
+        F.struct(F.lit(False).alias("n"), F.col("id_atracacao").alias("v")).alias("_call_key"), *call_cols
+    )
+    left = moves.withColumn("_call_key", key)
+    return left.join(right, on="_call_key", how="left").drop("_call_key")
 
 
 def _gross() -> F.Column:

@@ -152,13 +152,18 @@ def silver_to_warehouse(
     written.  The outlier marker becomes NULL, declared text lengths are
     checked before loading, and the table is replaced in one transaction.
     """
-    records, rejects = dl.scan_skip_bad_files(spark, silver_dir)
+    # Split every part file once (Python tasks) and reuse the staged result for
+    # the rejects report, the accepted-file guard and the load itself.
+    split = stage(
+        mb.split_records(dl.scan_part_files(spark, silver_dir)),
+        os.path.join(work_folder(spark, "silver-split"), "records"),
+    )
+    records = split.where(F.col("status") == "record")
+    rejects = split.where(F.col("status") == "rejected").select(F.col("archive_path").alias("path"), "reason")
     if rejects_dir:
         rejects.write.mode("overwrite").parquet(rejects_dir)
         rejects = spark.read.parquet(rejects_dir)
-    verdicts = mb.split_records(dl.scan_part_files(spark, silver_dir))
-    accepted = verdicts.where(F.col("status") == "accepted").limit(1).count()
-    if accepted == 0:
+    if split.where(F.col("status") == "accepted").limit(1).count() == 0:
         return LoadResult(False, rejects, None)
     fact = typed_berthing_fact(dl.align_by_header(records, facts.BERTHING_FACT_COLUMNS))
     publish_berthing_fact(

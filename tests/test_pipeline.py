@@ -60,3 +60,40 @@ def test_create_and_append(spark, data_root):
     appended = pipeline.jdbc_append(spark, os.path.join(data_root, "sf0.001"))
     fact = sentinel_to_null(pipeline_fact(spark, data_root))
     assert _bag(appended) == _bag(fact)
+
+
+def test_silver_load_guards(spark, data_root, scratch):
+    from portflow.plans.analytics import berthing_fact
+    from portflow.sinks import jdbc
+    from portflow.sinks.delimited import write_delimited
+
+    wh = _warehouse("guards")
+    fact = berthing_fact(spark, os.path.join(data_root, "sf0.001"))
+    ok = os.path.join(scratch, "ok")
+    write_delimited(fact, ok)
+    first = pipeline.silver_to_warehouse(spark, ok, wh)
+    assert first.published and first.table.count() == fact.count()
+
+    # Made-up silver folders: one holding only a file that is not UTF-8, one holding a header-only file.
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-0.csv"), "wb") as fh:
+        fh.write(";".join(fact.columns).encode() + b"\n1;\xe7\n")
+    result = pipeline.silver_to_warehouse(spark, bad, wh)
+    assert not result.published
+    assert [tuple(r) for r in result.rejects.collect()][0][1] == "encoding"
+    assert jdbc.read_table(spark, wh.url, wh.table, wh.properties).count() == fact.count()
+
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    with open(os.path.join(empty, "part-0.csv"), "wb") as fh:
+        fh.write(";".join(fact.columns).encode() + b"\n")
+    result = pipeline.silver_to_warehouse(spark, empty, wh)
+    assert result.published and result.table.count() == 0
+
+
+def test_missing_subject_files_give_empty_frame(spark, scratch):
+    from portflow.sources.delimited import scan_subject_years
+
+    df = scan_subject_years(spark, scratch, "TemposAtracacao", [2020, 2021])
+    assert df.count() == 0 and "t_estadia" in df.columns and "file_year" in df.columns
