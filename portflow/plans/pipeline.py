@@ -256,13 +256,13 @@ def archives_to_warehouse(
         raise jdbc.PublishError("no readable landed file; warehouse left unchanged")
     berthing, cargo = facts_from_records(records)
     silver_b, _ = write_silver(berthing, cargo, os.path.join(root, "silver"))
-    result = silver_to_warehouse(
-        spark, silver_b, wh, rejects_dir=os.path.join(root, "silver_rejects"),
-        violations_dir=os.path.join(root, "length_violations"),
+    # The silver just written is well-formed by construction, so it is read
+    # back with Spark's CSV reader and the fact's schema (no Python pass).
+    published = read_delimited(spark, silver_b, berthing.schema)
+    publish_berthing_fact(
+        published, wh, too_long="widen", violations_dir=os.path.join(root, "length_violations")
     )
-    if not result.published:
-        raise jdbc.PublishError("no readable silver file; warehouse left unchanged")
-    return result.table
+    return jdbc.read_table(spark, wh.url, wh.table, wh.properties)
 
 
 # -- silver round trip and current-state merge ------------------------------
