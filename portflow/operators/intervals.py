@@ -66,6 +66,34 @@ def berth_occupancy_daily(calls_latest: DataFrame) -> DataFrame:
     )
 
 
+def berth_occupancy_monthly(calls_latest: DataFrame) -> DataFrame:
+    """Occupied hours and occupancy share of each berth per calendar month.
+
+    Built on the daily union of call intervals, so overlapping calls count
+    once; ``calls`` is the number of distinct calls occupying the berth that
+    month, ``share`` the occupied hours over the month's hours.
+    """
+    daily = berth_occupancy_daily(calls_latest).withColumn("month_start", F.trunc("day", "month"))
+    hours = daily.groupBy("id_berco", "month_start").agg(F.sum("occupied_hours").alias("occupied_hours"))
+    iv = berth_intervals(calls_latest)
+    months = iv.select(
+        "id_berco", "id_atracacao",
+        F.explode(F.sequence(F.trunc(F.to_date("s"), "month"), F.trunc(F.to_date("e"), "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+    )
+    one_month = F.expr("INTERVAL 1 MONTH")
+    overlapping = months.where(
+        (F.col("month_start").cast("timestamp_ntz") < F.col("e"))
+        & ((F.col("month_start").cast("timestamp_ntz") + one_month) > F.col("s"))
+    )
+    calls = overlapping.groupBy("id_berco", "month_start").agg(F.count(F.lit(1)).alias("calls"))
+    month_hours = F.day(F.last_day("month_start")) * F.lit(24.0)
+    return hours.join(calls, on=["id_berco", "month_start"], how="inner").select(
+        "id_berco", "month_start", "calls", "occupied_hours",
+        (F.col("occupied_hours") / month_hours).alias("share"),
+    )
+
+
 def berth_overlap_conflicts(calls_latest: DataFrame) -> DataFrame:
     """Pairs of calls at one berth whose [s, e) intervals overlap for a positive time.
 

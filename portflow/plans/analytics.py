@@ -202,3 +202,8 @@ def stay_outlier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from portflow.operators.outliers import stay_outlier_scores
 
     return stay_outlier_scores(t.call_times(spark, tables_dir))
+
+
+def berth_occupancy_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied hours and occupancy share of each berth per calendar month."""
+    return intervals.berth_occupancy_monthly(current_calls(spark, tables_dir))
