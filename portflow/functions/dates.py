@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FIRST_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
+DAY_FIRST_FORMAT = "dd/MM/yyyy HH:mm:ss"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,19 +26,13 @@ def parse_day_first(c: Column | str) -> Column:
     gives NULL.  The result is zone-less wall-clock time.
     """
     s = _col(c)
-
-    # One shape check, then fixed-position fields: far cheaper than a regex
-    # extraction per field.
-    def part(pos: int, length: int) -> Column:
-        return F.substring(s, pos, length).cast("int")
-
-    return F.when(
-        s.rlike(DAY_FIRST_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2),
-            F.substring(s, 18, 2).cast("decimal(8,6)"),
-        ),
-    )
+    fmt = F.lit(DAY_FIRST_FORMAT)
+    # The shape check enforces zero padding; the strict resolver of
+    # ``try_to_timestamp`` rejects impossible moments (31/02, hour 24) as NULL.
+    # Only values that pass both reach ``to_timestamp_ntz``, which reads the
+    # wall-clock time with no zone, so no session zone or DST gap can shift it.
+    valid = s.rlike(DAY_FIRST_PATTERN) & F.try_to_timestamp(s, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(s, fmt))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -36,18 +36,27 @@ CARGO_FACT_COLUMNS = CARGO_MOVE_COLUMNS + [
 ]
 
 
-def berthing_projection(joined: DataFrame) -> list[Column]:
-    """The 29 berthing-fact columns from a frame holding call and duration columns."""
-    start = parse_day_first("data_inicio_operacao")
-    return (
-        [F.col(c) for c in BERTHING_LEAD_COLUMNS]
-        + [parse_day_first(c).alias(c) for c in CALL_DATE_COLUMNS]
-        + [
-            F.year(start).alias("ano_inicio_operacao"),
-            padded_month(start).alias("mes_inicio_operacao"),
-        ]
-        + [F.col(c) for c in BERTHING_TAIL_COLUMNS]
-        + [F.col(c) for c in DURATION_COLUMNS]
+def berthing_projection(joined: DataFrame) -> DataFrame:
+    """The 29 berthing-fact columns from a frame holding call and duration columns.
+
+    Dates are parsed in one projection and the period is derived from the
+    parsed start in the next; Catalyst keeps the parse computed once instead
+    of inlining it three times.
+    """
+    parsed = joined.select(
+        *BERTHING_LEAD_COLUMNS,
+        *[parse_day_first(c).alias(c) for c in CALL_DATE_COLUMNS],
+        *BERTHING_TAIL_COLUMNS,
+        *DURATION_COLUMNS,
+    )
+    start = F.col("data_inicio_operacao")
+    return parsed.select(
+        *BERTHING_LEAD_COLUMNS,
+        *CALL_DATE_COLUMNS,
+        F.year(start).alias("ano_inicio_operacao"),
+        padded_month(start).alias("mes_inicio_operacao"),
+        *BERTHING_TAIL_COLUMNS,
+        *DURATION_COLUMNS,
     )
 
 
@@ -61,7 +70,7 @@ def berthing_fact(calls: DataFrame, times: DataFrame) -> DataFrame:
     left = calls.select(*BERTHING_LEAD_COLUMNS, *CALL_DATE_COLUMNS, *BERTHING_TAIL_COLUMNS)
     right = times.select("id_atracacao", *DURATION_COLUMNS)
     joined = left.join(right, on="id_atracacao", how="left")
-    return joined.select(*berthing_projection(joined))
+    return berthing_projection(joined)
 
 
 def container_flag(packaging: Column | str) -> Column:
