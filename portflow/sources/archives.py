@@ -136,11 +136,10 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     rejection.  For the status row of a readable archive ``length`` is its
     number of file members; for a member row it is the member's byte length.
     """
-    # Spread archives over tasks by path: a Parquet row group can hold many
-    # archives, and AQE coalesces the shuffle back to byte-sized partitions,
-    # which bounds the archive bytes each Python worker receives.
-    spread = archives.select("archive_path", "content").repartition("archive_path")
-    return spread.mapInArrow(_expand_batches, EXPANDED_SCHEMA)
+    # No repartition: shuffling would move every archive's bytes once more.
+    # Tasks follow the scan's splits (Parquet row groups, sized by
+    # spark.sql.files.maxPartitionBytes), so parallelism grows with the data.
+    return archives.select("archive_path", "content").mapInArrow(_expand_batches, EXPANDED_SCHEMA)
 
 
 def archive_status(expanded: DataFrame) -> DataFrame:
