@@ -15,6 +15,7 @@ from portflow.sources.tables import landing_archives
 
 
 def expanded_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed archive unpacked: one status row per archive and one row per file member."""
     return ar.expand_archives(landing_archives(spark, tables_dir))
 
 
@@ -55,10 +56,12 @@ def discover_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year, subject, size, record count and header check of every file in readable archives."""
     return mb.file_inventory(ar.archive_members(expanded_archives(spark, tables_dir)))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct header of each subject with the years and number of files using it."""
     return mb.schema_drift_report(ar.archive_members(expanded_archives(spark, tables_dir)))
 
 

@@ -68,10 +68,12 @@ def typed_calls(calls_text: DataFrame) -> DataFrame:
 
 
 def typed_times(times_text: DataFrame) -> DataFrame:
+    """Duration rows read as text with the call id typed."""
     return times_text.withColumn("id_atracacao", F.col("id_atracacao").try_cast("bigint"))
 
 
 def typed_moves(moves_text: DataFrame) -> DataFrame:
+    """Movement rows read as text with ids, flags and landing time typed, in table order."""
     out = moves_text
     out = out.withColumn("id_carga", F.col("id_carga").try_cast("bigint"))
     out = out.withColumn("id_atracacao", F.col("id_atracacao").try_cast("bigint"))
@@ -85,6 +87,7 @@ def typed_moves(moves_text: DataFrame) -> DataFrame:
 
 
 def typed_lines(lines_text: DataFrame) -> DataFrame:
+    """Container lines read as text with the movement id typed."""
     return lines_text.withColumn("id_carga", F.col("id_carga").try_cast("bigint"))
 
 
@@ -106,6 +109,7 @@ def typed_berthing_fact(text_fact: DataFrame) -> DataFrame:
 # -- silver ------------------------------------------------------------------
 
 def write_silver(berthing: DataFrame, cargo: DataFrame, silver_root: str) -> tuple[str, str]:
+    """Write both facts as silver text datasets under ``silver_root``; returns their paths."""
     b = os.path.join(silver_root, "berthing_fact")
     c = os.path.join(silver_root, "cargo_fact")
     write_delimited(berthing, b)
