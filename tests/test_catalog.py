@@ -121,3 +121,28 @@ def test_edge_page(spark):
     ]
     manifest = {r.year: r.url for r in cat.download_manifest(pages).collect()}
     assert manifest == {"2024": "https://h.example/a/dados/txt/2024.zip"}
+
+
+def test_catalog_steps(spark, data_root):
+    from portflow.plans import steps
+
+    d = os.path.join(data_root, "sf0.01")
+    pages_df = spark.read.parquet(os.path.join(d, "catalog_pages.parquet"))
+    years, links = _brute(pages_df.toPandas())
+    by_page = {}
+    for pid, _, y in sorted(years):
+        by_page.setdefault(pid, []).append(y)
+    tokens = {r.page_id: r.tokens for r in steps.split_tokens(spark, d).collect()}
+    assert {k: v for k, v in tokens.items() if v} == by_page
+    matched = {(r.page_id, r.position): r.year for r in steps.link_match(spark, d).collect()}
+    for pid, pos, text, href in links:
+        expect = None
+        if href is not None and text.lower() == "clique aqui." and "txt/" in href and href.endswith(".zip"):
+            expect = href.rsplit("txt/", 1)[1][: -len(".zip")]
+        assert matched[(pid, pos)] == expect
+    first = [r.year for r in steps.first_n_years(spark, d).collect()]
+    seen = []
+    for pid, pos, y in sorted(years):
+        if y not in seen:
+            seen.append(y)
+    assert first == seen[:2]
