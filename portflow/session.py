@@ -18,18 +18,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a fresh local one only if none is set."""
+    """The session's checkpoint folder; a fresh local one only if none is set.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so when
+    it is unset the folder is registered with ``SparkContext.setCheckpointDir``
+    (allowed at runtime) and remembered for the application.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="portflow-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        # Spark Connect sessions have no SparkContext; the SQL setting suffices.
-        pass
-    return root
+    if root:
+        return root
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        existing = sc.getCheckpointDir()
+        if existing:
+            _LOCAL_ROOTS[app] = existing
+        else:
+            local = tempfile.mkdtemp(prefix="portflow-")
+            sc.setCheckpointDir(local)
+            _LOCAL_ROOTS[app] = local
+    return _LOCAL_ROOTS[app]
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
