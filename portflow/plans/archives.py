@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portflow.session import work_folder
+from portflow.session import arrow_batch_rows, work_folder
+
+# Rows (whole archives or member files) per Arrow batch sent to a Python worker.
+FILE_ROWS_PER_BATCH = 4
 from portflow.sinks import landing
 from portflow.sources import archives as ar
 from portflow.sources import members as mb
@@ -19,13 +22,19 @@ def expanded_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ar.expand_archives(landing_archives(spark, tables_dir))
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
+def stage(df: DataFrame, path: str, arrow_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to a durable folder and read it back (cuts lineage).
 
     Unpacking is the expensive step; staging it means later steps, retries and
     lost executors re-read the unpacked members instead of re-running it.
+    ``arrow_rows`` caps the rows per Arrow batch sent to Python while writing
+    (whole files per row make the default batch too large).
     """
-    df.write.mode("overwrite").parquet(path)
+    if arrow_rows is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        with arrow_batch_rows(df.sparkSession, arrow_rows):
+            df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -86,7 +95,7 @@ def accepted_subject_rows(
 
 def land_archives(archives: DataFrame, landing_dir: str, rejects_dir: str, stage_dir: str) -> None:
     """Unpack ``archives`` once, record rejects and land each year's newest readable archive."""
-    expanded = stage(ar.expand_archives(archives), stage_dir)
+    expanded = stage(ar.expand_archives(archives), stage_dir, arrow_rows=FILE_ROWS_PER_BATCH)
     landing.write_rejects(expanded, rejects_dir)
     landing.land(landing.landed_members(expanded, archives), landing_dir)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from portflow.functions.text import sentinel_to_null
 from portflow.operators import facts
 from portflow.operators.quality import DECLARED_TEXT_LENGTHS, conform_types
-from portflow.plans.archives import land_archives, stage
+from portflow.plans.archives import FILE_ROWS_PER_BATCH, land_archives, stage
 from portflow.session import work_folder
 from portflow.sinks import jdbc
 from portflow.sinks.delimited import read_delimited, write_delimited
@@ -161,6 +161,7 @@ def silver_to_warehouse(
     split = stage(
         mb.split_records(dl.scan_part_files(spark, silver_dir)),
         os.path.join(work_folder(spark, "silver-split"), "records"),
+        arrow_rows=FILE_ROWS_PER_BATCH,
     )
     records = split.where(F.col("status") == "record")
     rejects = split.where(F.col("status") == "rejected").select(F.col("archive_path").alias("path"), "reason")
@@ -252,7 +253,10 @@ def archives_to_warehouse(
         os.path.join(root, "archive_rejects"),
         os.path.join(root, "expanded"),
     )
-    records = stage(mb.split_records(read_landed(spark, landed_dir)), os.path.join(root, "records"))
+    records = stage(
+        mb.split_records(read_landed(spark, landed_dir)), os.path.join(root, "records"),
+        arrow_rows=FILE_ROWS_PER_BATCH,
+    )
     records.where(F.col("status") == "rejected").select(
         "archive_path", "member", "year", "reason"
     ).write.mode("overwrite").parquet(os.path.join(root, "file_rejects"))

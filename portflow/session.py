@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[app]
 
 
+ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def arrow_batch_rows(spark: SparkSession, rows: int):
+    """Within the block, Arrow batches sent to Python hold at most ``rows`` rows.
+
+    Archive and member rows carry whole files, so the default of 10,000 rows
+    per batch could put many large files into one Python worker at once.
+    Actions run inside the block pick the setting up; it is restored after.
+    """
+    previous = spark.conf.get(ARROW_BATCH_KEY, None)
+    spark.conf.set(ARROW_BATCH_KEY, str(rows))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(ARROW_BATCH_KEY)
+        else:
+            spark.conf.set(ARROW_BATCH_KEY, previous)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
