@@ -51,10 +51,29 @@ def rows_of_duck(con, sql: str, columns: list[str]) -> Counter:
     return Counter(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row) -> tuple:
+    return tuple((round(v, 3) if isinstance(v, float) else ("" if v is None else str(v))) for v in row)
+
+
+def same_within_tolerance(got: Counter, want: Counter) -> bool:
+    """Multisets equal up to float summation-order differences."""
+    a = sorted(got.elements(), key=_coarse)
+    b = sorted(want.elements(), key=_coarse)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def assert_same_rows(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql, df.columns)
-    if got != want:
+    if got != want and not same_within_tolerance(got, want):
         missing = list((want - got).elements())[:5]
         extra = list((got - want).elements())[:5]
         raise AssertionError(
