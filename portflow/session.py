@@ -72,18 +72,31 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def tune_for_scale(spark: SparkSession) -> None:
+def tune_for_scale(
+    spark: SparkSession,
+    shuffle_partitions: int | None = None,
+    advisory_partition_bytes: str = "128m",
+    scan_partition_bytes: str = "256m",
+) -> None:
     """Runtime settings the plans are designed around (all public Spark options).
 
     AQE re-plans joins from measured sizes, coalesces small shuffle partitions
     and splits skewed ones, which is how hot installations or call ids are
-    spread over several tasks without hand-written salting.
+    spread over several tasks without hand-written salting.  For large inputs
+    pass a generous ``shuffle_partitions`` (for example total input bytes /
+    128 MB); AQE coalesces it down to ``advisory_partition_bytes`` per task,
+    so shuffle partitions fit executor memory without spilling at any scale.
+    ``scan_partition_bytes`` sizes file splits for the scans.
     """
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory_partition_bytes,
+        "spark.sql.files.maxPartitionBytes": scan_partition_bytes,
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for k, v in settings.items():
         spark.conf.set(k, v)
