@@ -3,7 +3,7 @@
 import datetime as dt
 
 from portflow.operators.facts import berthing_fact, cargo_fact
-from portflow.sources.tables import CALL_TIME_COLUMNS, CARGO_MOVE_COLUMNS, CONTAINER_LINE_COLUMNS, PORT_CALL_COLUMNS
+from portflow.sources.tables import CALL_TIME_COLUMNS, CARGO_MOVE_COLUMNS, PORT_CALL_COLUMNS
 
 MOVE_SCHEMA = (
     "id_carga bigint, id_atracacao bigint, origem string, destino string, cd_mercadoria string, "
