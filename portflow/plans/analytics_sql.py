@@ -463,3 +463,19 @@ SELECT m.id_carga, flag AS carga_conteinerizada, m.cd_mercadoria AS cd_mercadori
        CASE WHEN flag THEN l.cd_mercadoria_conteinerizada ELSE m.cd_mercadoria END AS cd_mercadoria
 FROM m LEFT JOIN container_lines l ON m.id_carga = l.id_carga
 """
+
+BERTH_OCCUPANCY_DAILY_SQL = f"""
+WITH {_BERTH_CALLS},
+d AS (SELECT id_berco, s, e,
+             unnest(generate_series(CAST(CAST(s AS DATE) AS TIMESTAMP), CAST(CAST(e AS DATE) AS TIMESTAMP),
+                                    INTERVAL 1 DAY)) AS day_start
+      FROM iv),
+c AS (SELECT id_berco, CAST(day_start AS DATE) AS day, greatest(s, day_start) AS cs,
+             least(e, day_start + INTERVAL 1 DAY) AS ce
+      FROM d WHERE greatest(s, day_start) < least(e, day_start + INTERVAL 1 DAY)),
+w AS (SELECT *, max(ce) OVER (PARTITION BY id_berco, day ORDER BY cs, ce
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM c)
+SELECT id_berco, day, count(*) AS calls,
+       sum(greatest(0.0, {hours('greatest(cs, coalesce(prev_end, cs))', 'ce')})) AS occupied_hours
+FROM w GROUP BY id_berco, day HAVING sum(greatest(0.0, {hours('greatest(cs, coalesce(prev_end, cs))', 'ce')})) > 0
+"""

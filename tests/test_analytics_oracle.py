@@ -41,6 +41,7 @@ CASES = {
     "berth_turnaround_gaps": S.BERTH_TURNAROUND_GAPS_SQL,
     "berth_overlap_conflicts": S.BERTH_OVERLAP_CONFLICTS_SQL,
     "berth_busy_periods": S.BERTH_BUSY_PERIODS_SQL,
+    "berth_occupancy_daily": S.BERTH_OCCUPANCY_DAILY_SQL,
 }
 
 
