@@ -173,21 +173,25 @@ def silver_to_warehouse(
     fact = typed_berthing_fact(dl.align_by_header(records, facts.BERTHING_FACT_COLUMNS))
     publish_berthing_fact(
         fact, warehouse, before_publish=before_publish, too_long=too_long,
-        violations_dir=violations_dir,
+        violations_dir=violations_dir, stage_dir=os.path.join(work_folder(spark, "silver-load"), "clean"),
     )
     return LoadResult(True, rejects, jdbc.read_table(spark, warehouse.url, warehouse.table, warehouse.properties))
 
 
 def publish_berthing_fact(
     fact: DataFrame, warehouse: Warehouse, before_publish=None, too_long: str = "fail",
-    violations_dir: str | None = None,
+    violations_dir: str | None = None, stage_dir: str | None = None,
 ) -> None:
     """Marker to NULL, declared lengths checked, then one atomic table replace.
 
     With ``violations_dir`` every value longer than its declared length is
-    written there (one row per fact row and column) before loading.
+    written there (one row per fact row and column) before loading.  With
+    ``stage_dir`` the cleaned fact is written once as Parquet and the length
+    checks and the load read that, instead of recomputing the fact per pass.
     """
     clean = sentinel_to_null(fact)
+    if stage_dir:
+        clean = stage(clean, stage_dir)
     if violations_dir:
         conform_types(clean).write.mode("overwrite").parquet(violations_dir)
     jdbc.replace_table_atomic(
@@ -268,7 +272,8 @@ def archives_to_warehouse(
     # back with Spark's CSV reader and the fact's schema (no Python pass).
     published = read_delimited(spark, silver_b, berthing.schema)
     publish_berthing_fact(
-        published, wh, too_long="widen", violations_dir=os.path.join(root, "length_violations")
+        published, wh, too_long="widen", violations_dir=os.path.join(root, "length_violations"),
+        stage_dir=os.path.join(root, "clean"),
     )
     return jdbc.read_table(spark, wh.url, wh.table, wh.properties)
 
