@@ -53,9 +53,22 @@ class Warehouse:
         driver = spark.conf.get(WAREHOUSE_DRIVER_KEY, None)
         if driver is None and url == LOCAL_WAREHOUSE_URL:
             driver = LOCAL_WAREHOUSE_DRIVER
+            _quiet_local_database_log(spark)
         return cls(url, table, {"driver": driver} if driver else {})
 
 
+def _quiet_local_database_log(spark: SparkSession) -> None:
+    """Send the embedded database's log to the run's scratch area, not the working folder."""
+    system = spark.sparkContext._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") or system.getProperty("derby.system.home"):
+        return
+    root = work_folder(spark, "local-warehouse")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if local.startswith("/"):
+        os.makedirs(local, exist_ok=True)
+        system.setProperty("derby.stream.error.file", os.path.join(local, "derby.log"))
+
+
 # -- typing of text rows ----------------------------------------------------
 
 def typed_calls(calls_text: DataFrame) -> DataFrame:
