@@ -138,6 +138,39 @@ def berth_productivity(calls_latest: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def cargo_per_call_hour(calls_latest: DataFrame, moves: DataFrame) -> DataFrame:
+    """Tonnes handled per hour at berth, per installation and berthing month.
+
+    Calls count when berthing and unberthing parse and unberthing is later;
+    their hours at berth are summed, and the parsed gross weights of their
+    distinct movements (aggregated per call before the join) give the tonnes.
+    """
+    from portflow.operators.cargo_analytics import distinct_moves
+
+    b = parse_day_first("data_atracacao")
+    u = parse_day_first("data_desatracacao")
+    calls = (
+        calls_latest.select("id_atracacao", "cdtup", b.alias("b"), u.alias("u"))
+        .where(F.col("b").isNotNull() & F.col("u").isNotNull() & (F.col("u") > F.col("b")))
+    )
+    kg = (
+        distinct_moves(moves, ["id_atracacao", "vl_peso_carga_bruta"])
+        .where(F.col("id_atracacao").isNotNull())
+        .groupBy("id_atracacao")
+        .agg(F.sum(parse_decimal_comma("vl_peso_carga_bruta")).alias("kg"))
+    )
+    j = calls.join(kg, on="id_atracacao", how="left")
+    agg = j.groupBy("cdtup", F.year("b").alias("year"), F.month("b").alias("month")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum(hours_between("b", "u")).alias("hours_at_berth"),
+        (F.coalesce(F.sum(F.col("kg").cast("double")), F.lit(0.0)) / 1000.0).alias("tonnes"),
+    )
+    return agg.withColumn(
+        "tonnes_per_berth_hour",
+        F.when(F.col("hours_at_berth") > 0, F.col("tonnes") / F.col("hours_at_berth")),
+    )
+
+
 def start_period_mismatch(calls_latest: DataFrame) -> DataFrame:
     b = parse_day_first("data_atracacao")
     s = parse_day_first("data_inicio_operacao")

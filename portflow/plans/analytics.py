@@ -266,3 +266,8 @@ def stay_outlier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from portflow.operators.outliers import stay_outlier_scores
 
     return stay_outlier_scores(t.call_times(spark, tables_dir))
+
+
+def cargo_per_call_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tonnes handled per hour at berth, per installation and berthing month."""
+    return ca.cargo_per_call_hour(current_calls(spark, tables_dir), t.cargo_moves(spark, tables_dir))

@@ -479,3 +479,15 @@ SELECT id_berco, day, count(*) AS calls,
        sum(greatest(0.0, {hours('greatest(cs, coalesce(prev_end, cs))', 'ce')})) AS occupied_hours
 FROM w GROUP BY id_berco, day HAVING sum(greatest(0.0, {hours('greatest(cs, coalesce(prev_end, cs))', 'ce')})) > 0
 """
+
+CARGO_PER_CALL_HOUR_SQL = f"""
+WITH c AS (SELECT id_atracacao, cdtup, {ts('data_atracacao')} AS b, {ts('data_desatracacao')} AS u
+           FROM ({CURRENT_CALLS_SQL})),
+c2 AS (SELECT * FROM c WHERE b IS NOT NULL AND u IS NOT NULL AND u > b),
+k AS (SELECT id_atracacao, sum({dec('vl_peso_carga_bruta')}) AS kg FROM {DISTINCT_MOVES} m
+      WHERE id_atracacao IS NOT NULL GROUP BY ALL),
+a AS (SELECT cdtup, CAST(year(b) AS INTEGER) AS year, CAST(month(b) AS INTEGER) AS month, count(*) AS calls,
+             sum({hours('b', 'u')}) AS hours_at_berth, coalesce(sum(CAST(kg AS DOUBLE)), 0) / 1000.0 AS tonnes
+      FROM c2 LEFT JOIN k ON c2.id_atracacao = k.id_atracacao GROUP BY ALL)
+SELECT *, CASE WHEN hours_at_berth > 0 THEN tonnes / hours_at_berth END AS tonnes_per_berth_hour FROM a
+"""
