@@ -491,3 +491,18 @@ a AS (SELECT cdtup, CAST(year(b) AS INTEGER) AS year, CAST(month(b) AS INTEGER)
       FROM c2 LEFT JOIN k ON c2.id_atracacao = k.id_atracacao GROUP BY ALL)
 SELECT *, CASE WHEN hours_at_berth > 0 THEN tonnes / hours_at_berth END AS tonnes_per_berth_hour FROM a
 """
+
+BERTH_OCCUPANCY_MONTHLY_SQL = f"""
+WITH daily AS ({BERTH_OCCUPANCY_DAILY_SQL}),
+h AS (SELECT id_berco, CAST(date_trunc('month', day) AS DATE) AS month_start, sum(occupied_hours) AS occupied_hours
+      FROM daily GROUP BY ALL),
+{_BERTH_CALLS},
+m AS (SELECT id_berco, id_atracacao, s, e,
+             unnest(generate_series(date_trunc('month', s), date_trunc('month', e), INTERVAL 1 MONTH)) AS ms
+      FROM iv),
+c AS (SELECT id_berco, CAST(ms AS DATE) AS month_start, count(*) AS calls FROM m
+      WHERE ms < e AND ms + INTERVAL 1 MONTH > s GROUP BY ALL)
+SELECT h.id_berco, h.month_start, c.calls, h.occupied_hours,
+       h.occupied_hours / (day(last_day(h.month_start)) * 24.0) AS share
+FROM h JOIN c ON h.id_berco = c.id_berco AND h.month_start = c.month_start
+"""

@@ -43,6 +43,7 @@ CASES = {
     "berth_busy_periods": S.BERTH_BUSY_PERIODS_SQL,
     "berth_occupancy_daily": S.BERTH_OCCUPANCY_DAILY_SQL,
     "cargo_per_call_hour": S.CARGO_PER_CALL_HOUR_SQL,
+    "berth_occupancy_monthly": S.BERTH_OCCUPANCY_MONTHLY_SQL,
 }
 
 
