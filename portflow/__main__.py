@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "noop"])
     parser.add_argument("--list", action="store_true", help="list the available jobs")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI (off by default)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -51,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing tables folder: {args.job}")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"portflow-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"portflow-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     df = available[args.job](spark, args.tables_dir)
     if args.format == "noop":
         df.write.format("noop").mode("overwrite").save()
