@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from portflow.llm.common import runs
 MAX_TRAINING_ROWS = 4_000
 #: In training, longer documents are cut into chains of so many lines.
 CHAIN_LINES = 200
-STEPS = 200
+STEPS = 400
 
 SENTENCE_MARKS = b".,;:'\"-?()"
 OWN_FEATURES = 9
@@ -45,7 +46,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """(features, bytes) of every line, and the number of lines of each text.
 
     Features: constant, length, shares of letters, capitals, digits, exclamation
-    marks and other symbols, share of different words, mean word length; then
+    marks and other symbols, share of words that repeat the one before, mean word length; then
     the shares of the line before and of the line after (0 at the ends).
     """
     lines = [text.split("\n") for text in texts]
@@ -57,7 +58,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     sums = np.stack([np.add.reduceat(KINDS[:, k][data], starts, dtype=np.int64) for k in range(5)], 1)
     words = [line.split() for own in lines for line in own]
     n_words = np.array([len(w) for w in words])
-    different = np.array([len(set(w)) for w in words]) / np.maximum(n_words, 1)
+    repeated = np.array([sum(map(eq, w, w[1:])) for w in words]) / np.maximum(n_words, 1)
     letters = np.maximum(sums[:, 0], 1)
     shares = np.stack(
         [
@@ -66,7 +67,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             sums[:, 2] / np.maximum(size, 1),
             10 * sums[:, 3] / np.maximum(size, 1),
             10 * sums[:, 4] / np.maximum(size, 1),
-            np.where(n_words > 0, different, 1),
+            5 * repeated,
             np.minimum(size / np.maximum(n_words, 1), 50) / 10,
         ],
         1,
@@ -127,7 +128,7 @@ class QualityModel:
         return np.add.reduceat(found * weight, starts) / np.add.reduceat(weight, starts), found, count
 
 
-def fit_chain(features: np.ndarray, count: np.ndarray, labels: np.ndarray, penalty: float = 1e-4) -> QualityModel:
+def fit_chain(features: np.ndarray, count: np.ndarray, labels: np.ndarray, penalty: float = 1e-6) -> QualityModel:
     """Maximises the likelihood of the line labels (0 or 1), by Adam."""
     width = features.shape[1]
     starts = np.cumsum(count) - count

@@ -69,7 +69,7 @@ class SeverityModel:
 
 
 def fit_ordinal(
-    rows: list[dict[int, float]], grades: np.ndarray, features: int, steps: int = 400, penalty: float = 1e-4
+    rows: list[dict[int, float]], grades: np.ndarray, features: int, steps: int = 1000, penalty: float = 1e-5
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the likelihood of ``grades`` (0, 1, ...), by Adam."""
     top = int(grades.max())
@@ -107,7 +107,7 @@ def train_severity(labelled: DataFrame) -> SeverityModel:
 
     Grades are 0 (clean), 1, 2, ...; rows without a grade are ignored.  If there
     is only one toxic grade, toxic rows are graded anew by how many markers they
-    hold for their length, in GRADES parts of equal size.  Without toxic rows
+    hold, in GRADES parts of equal size.  Without toxic rows
     or markers the model calls every text clean.
     """
     sample = (
@@ -135,15 +135,14 @@ def train_severity(labelled: DataFrame) -> SeverityModel:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(1),
-                    pa.array([len(words_of(text)) for text in batch.column(0).to_pylist()], pa.int64()),
                     pa.array([list(c) for c in counts], pa.list_(pa.int32())),
                     pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())),
                 ],
-                ["grade", "words", "features", "counts"],
+                ["grade", "features", "counts"],
             )
 
     rows = sample.select("text", "grade").repartition(8).mapInArrow(
-        vectors, "grade int, words long, features array<int>, counts array<int>"
+        vectors, "grade int, features array<int>, counts array<int>"
     ).toPandas()
     grades = rows["grade"].to_numpy(np.int64)
     toxic = grades > 0
@@ -160,8 +159,8 @@ def train_severity(labelled: DataFrame) -> SeverityModel:
         for own, counts in zip(rows["features"], rows["counts"])
     ]
     if grades.max() == 1:
-        density = np.array([sum(v.values()) for v in vectors_]) / np.maximum(rows["words"].to_numpy(), 1)
-        order = pd.Series(density[toxic]).rank(method="first").to_numpy() - 1
+        amount = np.array([sum(v.values()) for v in vectors_])
+        order = pd.Series(amount[toxic]).rank(method="first").to_numpy() - 1
         grades = grades.copy()
         grades[toxic] = 1 + (order * GRADES // toxic.sum()).astype(grades.dtype)
     weights, thresholds = fit_ordinal(vectors_, grades, len(kept))
