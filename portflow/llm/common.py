@@ -1,11 +1,11 @@
-"""What the corpus operators share: staged tables and text columns inside tasks."""
+"""What the corpus operators share: staged tables, samples of labelled texts, slices of batches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portflow.session import work_folder
 
@@ -21,9 +21,21 @@ def staged(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def texts_of(column: pa.Array) -> list[str]:
-    """The column's values; null counts as the empty text."""
-    return [text or "" for text in column.to_pylist()]
+def training_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """(text, label) of at most ``rows`` documents, taken in the order of a hash of their id.
+
+    ``labels`` has columns doc_id and label; rows without a label are ignored.
+    Only ids are sorted, and as there are at most ``rows`` of them they are sent
+    to where the texts are, instead of moving texts.
+    """
+    chosen = (
+        labels.filter("label is not null")
+        .select("doc_id", F.col("label").cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(rows)
+    )
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return staged(sample.select("text", "label"), "training-sample")
 
 
 def runs(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portflow.llm.common import runs
+from portflow.llm.common import runs, training_sample
 
 #: Labelled documents that a model is fitted on at most, taken in the order of a hash of their id.
 MAX_TRAINING_ROWS = 4_000
@@ -147,19 +147,14 @@ def fit_chain(features: np.ndarray, count: np.ndarray, labels: np.ndarray, penal
     return QualityModel(state[:width], state[width:].reshape(2, 2))
 
 
-def train_quality(labelled: DataFrame) -> QualityModel:
-    """Learns from ``labelled`` (doc_id, text, quality 0 or 1), at most MAX_TRAINING_ROWS of its rows.
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learns from the texts of ``docs`` and ``labels`` (doc_id, label 0 or 1).
 
-    The lines of a document carry its label.  Rows without a label are ignored,
-    null texts count as empty; without rows every text scores one half.
+    At most MAX_TRAINING_ROWS documents are used.  The lines of a document carry
+    its label.  Rows without a label are ignored, null texts count as empty;
+    without rows every text scores one half.
     """
-    sample = (
-        labelled.filter("quality is not null")
-        .select(F.xxhash64("doc_id").alias("place"), "text", F.col("quality").cast("int").alias("quality"))
-        .orderBy("place")
-        .limit(MAX_TRAINING_ROWS)
-        .select("text", "quality")
-    )
+    sample = training_sample(docs, labels, MAX_TRAINING_ROWS).repartition(8)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +164,7 @@ def train_quality(labelled: DataFrame) -> QualityModel:
                     part = features[at : at + CHAIN_LINES].astype(np.float32)
                     yield pa.RecordBatch.from_arrays([pa.array([quality], pa.int32()), pa.array([part.tobytes()])], ["quality", "features"])
 
-    chains = sample.repartition(8).mapInArrow(measure, "quality int, features binary").toPandas()
+    chains = sample.mapInArrow(measure, "quality int, features binary").toPandas()
     width = OWN_FEATURES + 14
     if not len(chains):
         return QualityModel(np.zeros(width), np.zeros((2, 2)))

@@ -46,8 +46,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, sf_dir: str) -> toxicity.SeverityModel:
-    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return toxicity.train_severity(_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.train_severity(_table(spark, sf_dir, "documents"), labels)
 
 
 def toxic_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, learned from two thirds of those with a label."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.train_quality(docs.join(labels.filter(~_held_out(3, 1)), "doc_id"))
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.train_quality(docs, labels.filter(~_held_out(3, 1)))
     return quality.score_quality(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted", "bad_lines")
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portflow.llm.common import training_sample
 from portflow.llm.decontamination import words_of
 
 #: Labelled documents that a model is fitted on at most, taken in the order of a hash of their id.
@@ -102,20 +103,15 @@ def fit_ordinal(
     return weights, state[features] + np.concatenate([[0], np.cumsum(gaps)])
 
 
-def train_severity(labelled: DataFrame) -> SeverityModel:
-    """Learns from ``labelled`` (doc_id, text, grade), at most MAX_TRAINING_ROWS of its rows.
+def train_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
+    """Learns from the texts of ``docs`` and the grades in ``labels`` (doc_id, label).
 
-    Grades are 0 (clean), 1, 2, ...; rows without a grade are ignored.  If there
-    is only one toxic grade, toxic rows are graded anew by how many markers they
-    hold, in GRADES parts of equal size.  Without toxic rows
-    or markers the model calls every text clean.
+    At most MAX_TRAINING_ROWS documents are used.  Grades are 0 (clean), 1, 2,
+    ...; rows without a grade are ignored.  If there is only one toxic grade,
+    toxic rows are graded anew by how many markers they hold, in GRADES parts of
+    equal size.  Without toxic rows or markers the model calls every text clean.
     """
-    sample = (
-        labelled.filter("grade is not null")
-        .select(F.xxhash64("doc_id").alias("place"), "text", F.col("grade").cast("int").alias("grade"))
-        .orderBy("place")
-        .limit(MAX_TRAINING_ROWS)
-    )
+    sample = training_sample(docs, labels, MAX_TRAINING_ROWS).repartition(8)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +120,7 @@ def train_severity(labelled: DataFrame) -> SeverityModel:
                 found.update({f for word in set(words_of(text)) for f in _features(word)})
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.int64())], ["feature", "docs"])
 
-    spread = sample.filter("grade > 0").select("text").repartition(8).mapInArrow(occurrences, "feature binary, docs long")
+    spread = sample.filter("label > 0").select("text").mapInArrow(occurrences, "feature binary, docs long")
     spread = spread.groupBy("feature").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= MIN_DOCUMENTS)
     candidates = [bytes(row["feature"]) for row in spread.orderBy(F.desc("docs"), "feature").limit(MAX_FEATURES).collect()]
 
@@ -138,13 +134,13 @@ def train_severity(labelled: DataFrame) -> SeverityModel:
                     pa.array([list(c) for c in counts], pa.list_(pa.int32())),
                     pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())),
                 ],
-                ["grade", "features", "counts"],
+                ["label", "features", "counts"],
             )
 
-    rows = sample.select("text", "grade").repartition(8).mapInArrow(
-        vectors, "grade int, features array<int>, counts array<int>"
+    rows = sample.mapInArrow(
+        vectors, "label int, features array<int>, counts array<int>"
     ).toPandas()
-    grades = rows["grade"].to_numpy(np.int64)
+    grades = rows["label"].to_numpy(np.int64)
     toxic = grades > 0
     docs = np.zeros((2, len(candidates) + 1))
     for own, bad in zip(rows["features"], toxic):
