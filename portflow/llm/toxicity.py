@@ -113,54 +113,48 @@ def train_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     """
     sample = training_sample(docs, labels, MAX_TRAINING_ROWS).repartition(8)
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column(0).to_pylist():
-                found.update({f for word in set(words_of(text)) for f in _features(word)})
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.int64())], ["feature", "docs"])
-
-    spread = sample.filter("label > 0").select("text").mapInArrow(occurrences, "feature binary, docs long")
-    spread = spread.groupBy("feature").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= MIN_DOCUMENTS)
-    candidates = [bytes(row["feature"]) for row in spread.orderBy(F.desc("docs"), "feature").limit(MAX_FEATURES).collect()]
+    def occurrences(only: frozenset | None = None):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found: Counter = Counter()
+                for text in batch.column(0).to_pylist():
+                    own = {f for word in set(words_of(text)) for f in _features(word)}
+                    found.update(own if only is None else own & only)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.int64())], ["feature", "docs"])
+
+        return count
+
+    def spread(rows: DataFrame, only: frozenset | None = None) -> DataFrame:
+        found = rows.select("text").mapInArrow(occurrences(only), "feature binary, docs long")
+        return found.groupBy("feature").agg(F.sum("docs").alias("docs"))
+
+    n_toxic, n_clean = (sample.filter(side).count() for side in ("label > 0", "label = 0"))
+    common = spread(sample.filter("label > 0")).filter(F.col("docs") >= MIN_DOCUMENTS)
+    in_toxic = {bytes(r["feature"]): r["docs"] for r in common.orderBy(F.desc("docs"), "feature").limit(MAX_FEATURES).collect()}
+    in_clean = {bytes(r["feature"]): r["docs"] for r in spread(sample.filter("label = 0"), frozenset(in_toxic)).collect()}
+    markers = [
+        f for f, docs in in_toxic.items() if docs / n_toxic > MIN_RATIO * (in_clean.get(f, 0) + 0.5) / (n_clean + 1)
+    ]
+    if not markers:
+        return SeverityModel([], np.zeros(0), np.array([30.0]))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        markers = _Markers({feature: i for i, feature in enumerate(candidates)})
+        own = _Markers({feature: i for i, feature in enumerate(markers)})
         for batch in batches:
-            counts = [markers.counts(text) for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(1),
-                    pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                    pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())),
-                ],
-                ["label", "features", "counts"],
-            )
-
-    rows = sample.mapInArrow(
-        vectors, "label int, features array<int>, counts array<int>"
-    ).toPandas()
-    grades = rows["label"].to_numpy(np.int64)
+            counts = [own.counts(text) for text in batch.column(0).to_pylist()]
+            columns = [pa.array([list(part(c)) for c in counts], pa.list_(pa.int32())) for part in (Counter.keys, Counter.values)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), *columns], ["label", "features", "counts"])
+
+    rows = sample.mapInArrow(vectors, "label int, features array<int>, counts array<int>").collect()
+    grades = np.array([row["label"] for row in rows])
     toxic = grades > 0
-    docs = np.zeros((2, len(candidates) + 1))
-    for own, bad in zip(rows["features"], toxic):
-        docs[int(bad), own] += 1
-    rate = (docs + [[0.5], [0]]) / np.maximum([[(~toxic).sum() + 1], [toxic.sum()]], 1)
-    kept = np.flatnonzero((rate[1] > MIN_RATIO * rate[0]) & (docs[1] >= MIN_DOCUMENTS))
-    if not toxic.any() or not len(kept):
-        return SeverityModel([], np.zeros(0), np.array([30.0]))
-    number = {int(old): new for new, old in enumerate(kept)}
-    vectors_ = [
-        {number[f]: float(np.log1p(c)) for f, c in zip(own, counts) if f in number}
-        for own, counts in zip(rows["features"], rows["counts"])
-    ]
+    amounts = [{f: float(np.log1p(c)) for f, c in zip(row["features"], row["counts"])} for row in rows]
     if grades.max() == 1:
-        amount = np.array([sum(v.values()) for v in vectors_])
+        amount = np.array([sum(v.values()) for v in amounts])
         order = pd.Series(amount[toxic]).rank(method="first").to_numpy() - 1
-        grades = grades.copy()
         grades[toxic] = 1 + (order * GRADES // toxic.sum()).astype(grades.dtype)
-    weights, thresholds = fit_ordinal(vectors_, grades, len(kept))
-    return SeverityModel([candidates[i] for i in kept], weights, thresholds)
+    weights, thresholds = fit_ordinal(amounts, grades, len(markers))
+    return SeverityModel(markers, weights, thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
