@@ -175,7 +175,7 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    paths = files.select("path").repartition("path")
+    paths = files.select("path").repartition(max(files.count(), 1))  # a task for each file
     return paths.mapInArrow(read, RECORDS + ", payload binary" * with_payload)
 
 
