@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_COMMA_PATTERN = r"^-?\d+(,\d{1,2})?$"
-DIGITS_PATTERN = r"^\d+$"
+DECIMAL_COMMA_PATTERN = r"^-?\d+(,\d{1,2})?\z"
+DIGITS_PATTERN = r"^\d+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -103,6 +103,42 @@ def monthly_port_throughput(moves: DataFrame, calls_latest: DataFrame) -> DataFr
     )
 
 
+def cargo_by_operation_month(moves: DataFrame, lines: DataFrame, calls_latest: DataFrame) -> DataFrame:
+    """Net weight per installation, month of operation start, resolved commodity and direction.
+
+    A containerised movement counts with the code and weight of each of its
+    container lines (NULL without one), any other with its own code and gross
+    weight.  Only containerised movements are joined to lines, so no gross
+    weight is repeated.
+    """
+    kept = ["id_carga", "id_atracacao", "cd_mercadoria", "sentido", "carga_geral_acondicionamento", GROSS]
+    m = with_call(distinct_moves(moves, kept), calls_latest, "cdtup", "data_inicio_operacao")
+    boxed = container_flag("carga_geral_acondicionamento")
+    detail = lines.distinct().select(
+        "id_carga",
+        F.col("cd_mercadoria_conteinerizada").alias("code"),
+        F.col("vl_peso_carga_conteinerizada").alias("weight"),
+    )
+    period = ["id_carga", "cdtup", "data_inicio_operacao", "sentido"]
+    entries = (
+        m.where(boxed).select(*period).join(detail, "id_carga", "left")
+        .union(m.where(~boxed).select(*period, "cd_mercadoria", GROSS))
+    )
+    start = parse_day_first("data_inicio_operacao")
+    return (
+        entries.select(
+            "id_carga", "cdtup", F.year(start).alias("year"), F.month(start).alias("month"),
+            F.col("code").alias("cd_mercadoria"), "sentido", parse_decimal_comma("weight").alias("w"),
+        )
+        .groupBy("cdtup", "year", "month", "cd_mercadoria", "sentido")
+        .agg(
+            F.count_distinct("id_carga").alias("movements"),
+            F.sum("w").alias("net_weight"),
+            F.count_if(F.col("w").isNull()).alias("unparsed_weights"),
+        )
+    )
+
+
 def commodity_top_by_year(moves: DataFrame, k: int = 10) -> DataFrame:
     """The k commodities with the greatest gross weight per file year."""
     agg = (

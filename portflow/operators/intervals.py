@@ -57,11 +57,12 @@ def berth_occupancy_daily(calls_latest: DataFrame) -> DataFrame:
     w = Window.partitionBy("id_berco", "day").orderBy("cs", "ce")
     prev_end = F.max("ce").over(w.rowsBetween(*_BEFORE))
     covered_from = F.greatest(F.col("cs"), F.coalesce(prev_end, F.col("cs")))
-    contrib = F.greatest(F.lit(0.0), hours_between(covered_from, F.col("ce")))
+    # Whole microseconds, divided once, so that a full day is exactly 24 hours.
+    contrib = F.greatest(F.lit(0), F.timestamp_diff("MICROSECOND", covered_from, F.col("ce")))
     return (
         clipped.withColumn("h", contrib)
         .groupBy("id_berco", "day")
-        .agg(F.count(F.lit(1)).alias("calls"), F.sum("h").alias("occupied_hours"))
+        .agg(F.count(F.lit(1)).alias("calls"), (F.sum("h") / 3_600_000_000).alias("occupied_hours"))
         .where(F.col("occupied_hours") > 0)
     )
 
@@ -94,6 +95,31 @@ def berth_occupancy_monthly(calls_latest: DataFrame) -> DataFrame:
     )
 
 
+def berth_idle_share(calls_latest: DataFrame) -> DataFrame:
+    """Occupied and idle hours of each berth and month between its first and last call.
+
+    A berth is idle while no call occupies it but one did before and one will
+    later; ``idle_share`` is the idle time over all hours of the month.  Months
+    without a call are included.
+    """
+    spans = berth_intervals(calls_latest).groupBy("id_berco").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    month = F.explode(F.sequence(F.trunc(F.to_date("s"), "month"), F.trunc(F.to_date("e"), "month"), F.expr("INTERVAL 1 MONTH")))
+    start = F.col("month_start").cast("timestamp_ntz")
+    within = hours_between(F.greatest("s", start), F.least("e", start + F.expr("INTERVAL 1 MONTH")))
+    months = spans.select("id_berco", "s", "e", month.alias("month_start")).withColumn("span_hours", within).where("span_hours > 0")
+    daily = berth_occupancy_daily(calls_latest).withColumn("month_start", F.trunc("day", "month"))
+    occupied = daily.groupBy("id_berco", "month_start").agg(F.sum("occupied_hours").alias("hours"))
+    idle = F.greatest(F.col("span_hours") - F.col("occupied_hours"), F.lit(0.0))
+    return (
+        months.join(occupied, ["id_berco", "month_start"], "left")
+        .withColumn("occupied_hours", F.coalesce("hours", F.lit(0.0)))
+        .select(
+            "id_berco", "month_start", "occupied_hours", idle.alias("idle_hours"),
+            (idle / (F.day(F.last_day("month_start")) * F.lit(24.0))).alias("idle_share"),
+        )
+    )
+
+
 def berth_overlap_conflicts(calls_latest: DataFrame) -> DataFrame:
     """Pairs of calls at one berth whose [s, e) intervals overlap for a positive time.
 

@@ -51,6 +51,13 @@ def monthly_port_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cg.monthly_port_throughput(t.cargo_moves(spark, tables_dir), current_calls(spark, tables_dir))
 
 
+def cargo_by_operation_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net tonnage per installation, month of operation start, commodity and direction."""
+    return cg.cargo_by_operation_month(
+        t.cargo_moves(spark, tables_dir), t.container_lines(spark, tables_dir), current_calls(spark, tables_dir)
+    )
+
+
 def commodity_top10_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten commodities with the greatest gross tonnage in each file year."""
     return cg.commodity_top_by_year(t.cargo_moves(spark, tables_dir), 10)
@@ -182,6 +189,11 @@ def berth_occupancy_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.berth_occupancy_monthly(current_calls(spark, tables_dir))
 
 
+def berth_idle_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each berth-month spent idle between calls."""
+    return intervals.berth_idle_share(current_calls(spark, tables_dir))
+
+
 # -- quality reports --------------------------------------------------------
 
 def duplicate_call_report(spark: SparkSession, tables_dir: str) -> DataFrame:

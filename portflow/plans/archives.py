@@ -133,11 +133,12 @@ def empty_input_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether a load may proceed: files accepted and rejected among readable archives' members.
 
     One row: ``accepted_files``, ``rejected_files`` and ``proceed`` (true when at
-    least one file is accepted; a header-only file counts as accepted).
+    least one file of calls is accepted; a header-only file counts as accepted).
     """
     m = ar.archive_members(expanded_archives(spark, tables_dir)).withColumn("year", mb.member_year("member"))
     v = mb.file_verdicts(mb.split_records(m))
     return v.agg(
         F.count_if(F.col("status") == "accepted").alias("accepted_files"),
         F.count_if(F.col("status") == "rejected").alias("rejected_files"),
-    ).withColumn("proceed", F.col("accepted_files") > 0)
+        (F.count_if(mb.accepted_berthing_file()) > 0).alias("proceed"),
+    )

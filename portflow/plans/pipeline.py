@@ -35,11 +35,16 @@ from portflow.sources.tables import CARGO_MOVE_COLUMNS, landing_archives
 WAREHOUSE_URL_KEY = "spark.portflow.warehouse.url"
 WAREHOUSE_TABLE_KEY = "spark.portflow.warehouse.table"
 WAREHOUSE_DRIVER_KEY = "spark.portflow.warehouse.driver"
+LANDING_DIR_KEY = "spark.portflow.landing.dir"
 # Local default: an embedded in-memory database visible only to this JVM.
 LOCAL_WAREHOUSE_URL = "jdbc:derby:memory:portflow_warehouse;create=true"
 LOCAL_WAREHOUSE_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
+class NothingReadable(jdbc.PublishError):
+    """No file to build the table from was accepted; the warehouse is as it was."""
+
+
 @dataclass
 class Warehouse:
     url: str
@@ -228,19 +233,17 @@ def current_table(spark: SparkSession, warehouse: Warehouse, empty_like: DataFra
 def jdbc_replace_atomic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the cleaned berthing fact atomically and read the table back.
 
-    A value longer than its declared type fails the job, which keeps the
-    previous table (or no table); the rows returned are then the table as it
-    stayed.
+    Columns with values beyond their declared length get a longer type.  Any
+    failure raises and leaves the previous table as it was.
     """
     from portflow.plans.analytics import berthing_fact
 
     wh = Warehouse.from_session(spark, "berthing_fact_replaced")
     fact = sentinel_to_null(berthing_fact(spark, tables_dir))
-    try:
-        publish_berthing_fact(fact, wh)
-    except jdbc.PublishError:
-        pass
-    return current_table(spark, wh, fact)
+    publish_berthing_fact(
+        fact, wh, too_long="widen", stage_dir=os.path.join(work_folder(spark, "berthing-load"), "clean")
+    )
+    return jdbc.read_table(spark, wh.url, wh.table, wh.properties)
 
 
 # -- the whole job -----------------------------------------------------------
@@ -254,22 +257,11 @@ def facts_from_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return facts.berthing_fact(calls, times), facts.cargo_fact(moves, lines)
 
 
-def archives_to_warehouse(
-    spark: SparkSession,
-    tables_dir: str,
-    warehouse: Warehouse | None = None,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Archives -> landed years -> facts -> silver -> warehouse; returns the table."""
-    wh = warehouse or Warehouse.from_session(spark)
-    root = work_dir or work_folder(spark, "archives-to-warehouse")
-    landed_dir = os.path.join(root, "landed")
-    land_archives(
-        landing_archives(spark, tables_dir),
-        landed_dir,
-        os.path.join(root, "archive_rejects"),
-        os.path.join(root, "expanded"),
-    )
+def publish_landed(spark: SparkSession, landed_dir: str, root: str, wh: Warehouse) -> DataFrame:
+    """Builds both facts from everything landed, publishes the berthing fact and returns the file records.
+
+    Silver datasets and the reports of rejected files and long values are written under ``root``.
+    """
     records = stage(
         mb.split_records(read_landed(spark, landed_dir)), os.path.join(root, "records"),
         arrow_rows=FILE_ROWS_PER_BATCH,
@@ -277,8 +269,8 @@ def archives_to_warehouse(
     records.where(F.col("status") == "rejected").select(
         "archive_path", "member", "year", "reason"
     ).write.mode("overwrite").parquet(os.path.join(root, "file_rejects"))
-    if records.where(F.col("status") == "accepted").limit(1).count() == 0:
-        raise jdbc.PublishError("no readable landed file; warehouse left unchanged")
+    if records.where(mb.accepted_berthing_file()).isEmpty():
+        raise NothingReadable("no readable berthing file landed; warehouse left unchanged")
     berthing, cargo = facts_from_records(records)
     silver_b, _ = write_silver(berthing, cargo, os.path.join(root, "silver"))
     # The silver just written is well-formed by construction, so it is read
@@ -288,9 +280,77 @@ def archives_to_warehouse(
         published, wh, too_long="widen", violations_dir=os.path.join(root, "length_violations"),
         stage_dir=os.path.join(root, "clean"),
     )
+    return records
+
+
+def archives_to_warehouse(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse: Warehouse | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Archives -> landed years -> facts -> silver -> warehouse; returns the table.
+
+    Files are landed in the folder that ``spark.portflow.landing.dir`` names.  It
+    lasts between runs, so years that a run does not bring stay in the table.
+    Without the setting every run starts from an empty folder.
+    """
+    wh = warehouse or Warehouse.from_session(spark)
+    root = work_dir or work_folder(spark, "archives-to-warehouse")
+    landed_dir = spark.conf.get(LANDING_DIR_KEY, None) or os.path.join(root, "landed")
+    land_archives(
+        landing_archives(spark, tables_dir),
+        landed_dir,
+        os.path.join(root, "archive_rejects"),
+        os.path.join(root, "expanded"),
+    )
+    publish_landed(spark, landed_dir, root, wh)
     return jdbc.read_table(spark, wh.url, wh.table, wh.properties)
 
 
+def refresh_warehouse_by_delivery(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None, landed_dir: str | None = None
+) -> DataFrame:
+    """Lands the archives of one calendar year of delivery after another and republishes each time.
+
+    Returns a row for each run and year landed by then: the archive the year
+    holds, whether this run landed it, and how many table rows stem from it.
+    """
+    wh = warehouse or Warehouse.from_session(spark, "berthing_fact_refreshed")
+    root = work_folder(spark, "refresh")
+    landed_dir = landed_dir or os.path.join(root, "landed")
+    archives = landing_archives(spark, tables_dir)
+    delivered = F.year("modified_at")
+    report = None
+    for run in sorted(row[0] for row in archives.select(delivered).distinct().collect()):
+        own = os.path.join(root, str(run))
+        brought = archives.where(delivered == run)
+        land_archives(brought, landed_dir, os.path.join(own, "archive_rejects"), os.path.join(own, "expanded"))
+        years = read_landed(spark, landed_dir).select("year", "archive_path").distinct()
+        try:
+            records = publish_landed(spark, landed_dir, own, wh)
+        except NothingReadable:
+            records = stage(mb.split_records(read_landed(spark, landed_dir).limit(0)), os.path.join(own, "no-records"))
+        calls, times = typed_calls(mb.subject_rows(records, "Atracacao")), typed_times(mb.subject_rows(records, "TemposAtracacao"))
+        counts = (
+            calls.select("id_atracacao", F.col("file_year").alias("year"))
+            .join(times.select("id_atracacao"), "id_atracacao", "left")
+            .groupBy("year").agg(F.count("*").alias("calls"))
+        )
+        held = years.join(counts, "year", "left").join(
+            brought.select("archive_path", F.lit(True).alias("new")).distinct(), "archive_path", "left"
+        )
+        rows = stage(
+            held.select(
+                F.lit(run).alias("run"), F.col("year").cast("int").alias("year"), "archive_path",
+                F.coalesce("new", F.lit(False)).alias("replaced"), F.coalesce("calls", F.lit(0)).cast("bigint").alias("calls"),
+            ),
+            os.path.join(own, "report"),
+        )
+        report = rows if report is None else report.union(rows)
+    return report
+
+
 # -- silver round trip and current-state merge ------------------------------
 
 def write_cargo_fact_text(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 Jobs that persist intermediate results (landed files, silver datasets,
 staging tables, streaming progress) write under the folder named by the
 session's ``spark.checkpoint.dir``, which on a cluster is a shared, durable
-file system that every executor can reach.  Only when the setting is absent
-(a local run, a test) is a fresh private folder created and set.
+file system that every executor can reach.  Without the
+setting, a local run gets a fresh private folder and any other run an error.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     app = sc.applicationId
     if app not in _LOCAL_ROOTS:
         existing = sc.getCheckpointDir()
+        if not existing and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share; master is {sc.master}")
         if existing:
             _LOCAL_ROOTS[app] = existing
         else:

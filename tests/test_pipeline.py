@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from portflow.functions.text import sentinel_to_null
 from portflow.plans import pipeline
 from portflow.plans.archives import land_archives
+from portflow.sinks import jdbc
 from portflow.sinks.landing import read_landed
 from portflow.sources import members as mb
 from portflow.sources.tables import landing_archives
@@ -36,16 +37,22 @@ def test_archives_to_warehouse_equals_facts_of_landed_years(spark, data_root):
     assert table.where(F.col("t_estadia") == "Valor Discrepante").count() == 0
 
 
-def test_strict_replace_keeps_previous_table(spark, data_root):
-    wh = pipeline.Warehouse.from_session(spark, "berthing_fact_replaced")
+def test_replace_publishes_longer_values_whole(spark, data_root):
     out = pipeline.jdbc_replace_atomic(spark, os.path.join(data_root, "sf0.001"))
     fact = sentinel_to_null(pipeline_fact(spark, data_root))
-    long_names = fact.where(F.char_length("porto_atracacao") > 100).count()
-    if long_names:
-        assert out.count() == 0
-    else:
-        assert _bag(out) == _bag(fact)
-    assert wh.table == "berthing_fact_replaced"
+    assert fact.where(F.char_length("porto_atracacao") > 100).count() > 0
+    assert _bag(out) == _bag(fact)
+
+
+def test_refresh_ends_with_the_whole_table(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    wh = _warehouse("refreshed")
+    report = pipeline.refresh_warehouse_by_delivery(spark, d, warehouse=wh).collect()
+    table = jdbc.read_table(spark, wh.url, wh.table, wh.properties)
+    assert _bag(table) == _bag(pipeline.archives_to_warehouse(spark, d, warehouse=_warehouse("at_once")))
+    last = max(r.run for r in report)
+    assert sum(r.calls for r in report if r.run == last) == table.count()
+    assert all(r.replaced for r in report if r.run == min(r.run for r in report))
 
 
 def pipeline_fact(spark, data_root):
