@@ -10,8 +10,7 @@ merged with those of other partitions.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,6 @@ from portflow.llm.common import byte_of_symbol, staged
 
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker remembers the token ids of, about 100 MB.
-REMEMBERED_WORDS = 400_000
 #: Part-filled windows of so many partitions are merged by one task.
 MERGED_TOGETHER = 4096
 
@@ -34,48 +31,16 @@ PIECES = (
 )
 
 
-def load_encoding(tokenizer_json: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """An encoder for the text of a byte-level BPE ``tokenizer.json``, and the id of each of its ranks."""
+def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, for a byte-level BPE ``tokenizer.json``."""
     model = json.loads(tokenizer_json)["model"]
     byte = byte_of_symbol()
     merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
     order = dict.fromkeys([*byte, *merges])
     ranks = {bytes(byte[c] for c in token): rank for rank, token in enumerate(order)}
-    ids = np.array([model["vocab"][token] for token in order], np.uint32)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ids
-
-
-class TokenIds(dict):
-    """Token ids (little-endian uint32 bytes) of words, each computed once.
-
-    No token crosses a single space between two other characters, so words can
-    be encoded one by one.  Holds words by how they stand in ``text.split(" ")``.
-    """
-
-    ALONE = re.compile(r"(?<=\S) (?=\S)")
-
-    def __init__(self, encoding: tiktoken.Encoding, ids: np.ndarray):
-        super().__init__()
-        self.encoding, self.ids = encoding, ids
-
-    def encode(self, text: str) -> bytes:
-        return self.ids[self.encoding.encode_ordinary(text)].tobytes() if text else b""
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise ValueError("next to other white space")
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = self[word] = self.encode(" " + word)
-        return found
-
-    def of(self, text: str) -> bytes:
-        words = text.split(" ")
-        try:
-            return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
-        except ValueError:
-            words = self.ALONE.split(text)
-            return self.encode(words[0]) + b"".join(self.encode(" " + word) for word in words[1:])
+    ids = np.array([model["vocab"][token] for token in order], "<u4")
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: ids[encoding.encode_to_numpy(text, disallowed_special=())]
 
 
 class Windows:
@@ -157,8 +122,7 @@ def pack_documents(
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # one file of a few MB
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(*load_encoding(shipped.value))
-        end = np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(shipped.value), np.array([end_id], "<u4")
         windows, number = Windows(window, open_windows), TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
@@ -178,7 +142,7 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.frombuffer(encoder.of(text or "") + end, "<u4")
+                ids = np.concatenate([encode(text or ""), end])
                 emit(windows.add((doc_id, 0, ids, len(ids))))
                 if len(rows) > 5000:
                     yield flush()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from portflow.llm import warc
-from portflow.llm.packing import TokenIds, load_encoding, pack_documents
+from portflow.llm.packing import pack_documents, text_encoder
 from portflow.llm.token_counts import LongestMatch, byte_vocabulary, token_counts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,11 +35,11 @@ def tokenizer():
 
 
 def test_ids_equal_the_tokenizer(tokenizer_json, tokenizer):
-    ids = TokenIds(*load_encoding(tokenizer_json))
+    encode = text_encoder(tokenizer_json)
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choices("ab' \n\t.,1é", k=40)) for _ in range(500)]
     for text in texts:
-        assert np.frombuffer(ids.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packing_keeps_every_token_once(spark, tokenizer_json, tokenizer):
