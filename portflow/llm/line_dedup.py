@@ -86,7 +86,8 @@ def drop_shared_lines(
         F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(drops["shared_lines"], _line_key(line))), "\n"
     )
     changed = F.when(drops["shared_lines"].isNotNull(), kept).otherwise(text)
-    joined = docs.join(drops, docs[id_column] == drops["shared_lines_id"], "left")
+    # The drops grow with the corpus, so one plan for every size: a sort-merge join, never a broadcast.
+    joined = docs.join(drops.hint("merge"), docs[id_column] == drops["shared_lines_id"], "left")
     columns = [changed.alias(c) if c == text_column else docs[c] for c in docs.columns]
     out = joined.select(*columns)
     return out.withColumn("n_chars", F.length(text_column).cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else out
