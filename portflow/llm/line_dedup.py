@@ -24,20 +24,22 @@ def _line_key(line: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """(line, first_id) of lines found on at least ``min_sites`` sites.
+    """(line, first_id, first_chars) of lines found on at least ``min_sites`` sites.
 
-    ``lines`` has columns doc_id, site and line (any groupable type).
+    ``lines`` has columns doc_id, chars (of the document), site and line (any
+    groupable type).  The first document is the one with the smallest id.
     """
     spread = lines.groupBy("line").agg(
-        F.approx_count_distinct("site", SKETCH_ERROR).alias("about"), F.min("doc_id").alias("first_id")
+        F.approx_count_distinct("site", SKETCH_ERROR).alias("about"),
+        F.min("doc_id").alias("first_id"),
+        F.min_by("chars", "doc_id").alias("first_chars"),
     )
     spread = staged(spread.filter(F.col("about") >= min_sites / BAND[0]).filter("about > 1"), "line-spread")
     near = spread.filter(F.col("about") < min_sites * BAND[1])
     exact = lines.join(near.select("line"), "line", "left_semi").select("line", "site").distinct()
     exact = exact.groupBy("line").agg(F.count("*").alias("sites")).filter(F.col("sites") >= min_sites)
-    return spread.filter(F.col("about") >= min_sites * BAND[1]).select("line", "first_id").union(
-        near.join(exact, "line", "left_semi").select("line", "first_id")
-    )
+    found = spread.filter(F.col("about") >= min_sites * BAND[1]).union(near.join(exact, "line", "left_semi").select(*near.columns))
+    return found.drop("about")
 
 
 def drop_shared_lines(
@@ -51,9 +53,10 @@ def drop_shared_lines(
     """``docs`` with its columns, without the lines that ``min_sites`` sites or more share.
 
     The document with the smallest id keeps such a line, so no line vanishes
-    from the corpus.  Every row stays.  A document that consists of shared lines
-    for ``copy_share`` of its characters or more is a copy rather than a page
-    with boilerplate: it keeps its text, for document-level deduplication.
+    from the corpus.  Every row stays, if need be with an empty text.  A document
+    that has ``copy_share`` of its characters or more in common with one earlier
+    document of like length is a copy rather than a page with boilerplate: it
+    keeps its text, for document-level deduplication.
     Lines are split at line feeds and compared byte for byte; blank lines always
     stay.  A null site counts as one site, null texts stay null, rows with a null
     id stay unchanged.  If there is an integer column ``n_chars``, it is brought
@@ -72,13 +75,16 @@ def drop_shared_lines(
     )
     shared = widespread_lines(lines, min_sites)
     hits = lines.withColumn("place", F.xxhash64("line")).join(shared.withColumn("place", F.xxhash64("line")), ["place", "line"])
+    # One exchange by document serves both aggregations.
+    by_first = hits.repartition("doc_id").groupBy("doc_id", "first_id").agg(
+        F.collect_set("line").alias("lines"),
+        (F.sum("line_chars") >= copy_share * F.max(F.greatest("chars", "first_chars"))).alias("is_copy"),
+    )
     drops = (
-        hits.groupBy("doc_id")
-        .agg(
-            F.collect_set(F.when(F.col("doc_id") != F.col("first_id"), F.col("line"))).alias("shared_lines"),
-            (F.sum("line_chars") >= copy_share * F.first("chars")).alias("is_copy"),
-        )
-        .filter(~F.col("is_copy") & (F.size("shared_lines") > 0))
+        by_first.filter(F.col("doc_id") != F.col("first_id"))
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("lines")).alias("shared_lines"), F.max("is_copy").alias("is_copy"))
+        .filter(~F.col("is_copy"))
         .select(F.col("doc_id").alias("shared_lines_id"), "shared_lines")
     )
     drops = staged(drops, "shared-lines")

@@ -140,7 +140,8 @@ def test_shared_lines(spark):
     assert drop_shared_lines(docs).columns == docs.columns
     assert got[0]["text"] == texts[0]  # the first document keeps the line
     assert [got[i]["text"] for i in range(1, 12)] == [f"{own[i]}\n\nend {i}" for i in range(1, 12)]
-    assert [got[i]["text"] for i in range(12, 17)] == texts[12:]  # too few sites, nothing to cut, or nothing but the line
+    assert [got[i]["text"] for i in range(12, 16)] == texts[12:16]  # too few sites or nothing to cut
+    assert got[16]["text"] == ""  # nothing but the line
     assert all(r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in got.values())
     assert drop_shared_lines(_docs(spark, [])).count() == 0
 
@@ -151,6 +152,15 @@ def test_copies_keep_their_text(spark):
     assert [r["text"] for r in drop_shared_lines(docs).orderBy("doc_id").collect()] == [text] * 10 + [text + "\nmore"]
 
 
+def test_long_passage_leaves_short_pages(spark):
+    """A passage makes up most of each page, yet the pages are no copies of the first."""
+    passage = _words(random.Random(3), 60)
+    own = [_words(random.Random(i), 200 if i == 0 else 6) for i in range(8)]
+    docs = _docs(spark, [f"{passage}\n{line}" for line in own], [f"s{i}" for i in range(8)])
+    left = [r["text"] for r in drop_shared_lines(docs).orderBy("doc_id").collect()]
+    assert left == [f"{passage}\n{own[0]}", *own[1:]]
+
+
 def test_threshold_is_exact(spark):
     """Lines on 4, 5 and 30 sites, each several times per site."""
     rows = [(f"line on {n} sites", f"s{s}") for n in (4, 5, 30) for s in range(n) for _ in range(3)]
