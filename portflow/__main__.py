@@ -16,9 +16,9 @@ import argparse
 import inspect
 import sys
 
-from portflow.plans import analytics, archives, catalog, pipeline, steps
+from portflow.plans import acquisition, analytics, archives, catalog, pipeline, steps
 
-_MODULES = (analytics, catalog, archives, pipeline, steps)
+_MODULES = (acquisition, analytics, catalog, archives, pipeline, steps)
 
 
 def jobs() -> dict[str, object]:

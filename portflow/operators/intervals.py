@@ -123,33 +123,28 @@ def berth_idle_share(calls_latest: DataFrame) -> DataFrame:
 def berth_overlap_conflicts(calls_latest: DataFrame) -> DataFrame:
     """Pairs of calls at one berth whose [s, e) intervals overlap for a positive time.
 
-    A range join bucketed by day: both sides are exploded to the days they
-    cover and equi-joined on (berth, day); each pair is kept only in the
-    bucket of the day its overlap begins, so it is emitted exactly once.
-    Only overlapping pairs are ever produced.
+    An overlap begins when the later call berths, so each call is looked up on
+    its first day only, among the calls that cover that day.  Every pair meets
+    once, however many days it shares.
     """
-    iv = berth_intervals(calls_latest)
-    days = iv.select(
-        "id_berco", "id_atracacao", "s", "e",
-        F.explode(F.sequence(F.to_date("s"), F.to_date("e"))).alias("day"),
+    iv = berth_intervals(calls_latest).where(F.col("id_atracacao").isNotNull())
+    later = iv.select(
+        "id_berco", F.to_date("s").alias("day"),
+        F.col("id_atracacao").alias("later_id"), F.col("s").alias("later_s"), F.col("e").alias("later_e"),
     )
-    a = days.select(*[F.col(c).alias(f"a_{c}") for c in days.columns])
-    b = days.select(*[F.col(c).alias(f"b_{c}") for c in days.columns])
-    cond = (
-        (F.col("a_id_berco") == F.col("b_id_berco"))
-        & (F.col("a_day") == F.col("b_day"))
-        & (F.col("a_id_atracacao") < F.col("b_id_atracacao"))
-        & (F.col("a_s") < F.col("b_e"))
-        & (F.col("b_s") < F.col("a_e"))
+    earlier = iv.select("id_berco", "id_atracacao", "s", "e", F.explode(F.sequence(F.to_date("s"), F.to_date("e"))).alias("day"))
+    berthed_before = (F.col("s") < F.col("later_s")) | (
+        (F.col("s") == F.col("later_s")) & (F.col("id_atracacao") < F.col("later_id"))
     )
-    j = a.join(b, cond, "inner")
-    start = F.greatest("a_s", "b_s")
-    end = F.least("a_e", "b_e")
-    return j.where(F.to_date(start) == F.col("a_day")).select(
-        F.col("a_id_berco").alias("id_berco"),
-        F.col("a_id_atracacao").alias("id_a"),
-        F.col("b_id_atracacao").alias("id_b"),
-        hours_between(start, end).alias("overlap_hours"),
+    return (
+        earlier.join(later, ["id_berco", "day"])
+        .where(berthed_before & (F.col("e") > F.col("later_s")))
+        .select(
+            "id_berco",
+            F.least("id_atracacao", "later_id").alias("id_a"),
+            F.greatest("id_atracacao", "later_id").alias("id_b"),
+            hours_between(F.col("later_s"), F.least("e", "later_e")).alias("overlap_hours"),
+        )
     )
 
 
@@ -175,41 +170,26 @@ def berth_turnaround_gaps(calls_latest: DataFrame) -> DataFrame:
     )
 
 
+def _merged(periods: DataFrame, *keys: str) -> DataFrame:
+    """Periods (s, e, calls) of equal ``keys`` merged where they overlap or touch."""
+    timeline = Window.partitionBy(*keys).orderBy("s", "e")
+    opens = F.col("s") > F.max("e").over(timeline.rowsBetween(*_BEFORE))
+    return (
+        periods.withColumn("opens", F.coalesce(opens.cast("int"), F.lit(1)))
+        .withColumn("period", F.sum("opens").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "period")
+        .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("calls").alias("calls"))
+    )
+
+
 def berth_busy_periods(calls_latest: DataFrame) -> DataFrame:
     """Merge overlapping or touching [s, e] calls of a berth into busy periods.
 
-    Gaps-and-islands with per-day buckets: a call opens a new period when it
-    starts after the latest end of every earlier call; the latest end of
-    earlier days and the period numbering of earlier days come from per-day
-    summaries.
+    Calls are merged per berthing day first.  What is left of a day are periods
+    apart from each other, so the timeline of a berth that is merged next grows
+    with the time covered, not with the number of calls.
     """
-    iv = berth_intervals(calls_latest).withColumn("bucket", F.to_date("s"))
-    wb = Window.partitionBy("id_berco").orderBy("bucket")
-    carry = (
-        iv.groupBy("id_berco", "bucket")
-        .agg(F.max("e").alias("bmax"))
-        .select("id_berco", "bucket", F.max("bmax").over(wb.rowsBetween(*_BEFORE)).alias("carry_end"))
-    )
-    w = Window.partitionBy("id_berco", "bucket").orderBy("s", "e", "id_atracacao")
-    prev_end = F.greatest(F.max("e").over(w.rowsBetween(*_BEFORE)), F.col("carry_end"))
-    flagged = (
-        iv.join(carry, on=["id_berco", "bucket"], how="inner")
-        .withColumn("new", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
-        .withColumn("local_no", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    offsets = (
-        flagged.groupBy("id_berco", "bucket")
-        .agg(F.sum("new").alias("opened"))
-        .select(
-            "id_berco", "bucket",
-            F.coalesce(F.sum("opened").over(wb.rowsBetween(*_BEFORE)), F.lit(0)).alias("offset"),
-        )
-    )
-    numbered = flagged.join(offsets, on=["id_berco", "bucket"], how="inner").withColumn(
-        "period", F.col("offset") + F.col("local_no")
+    calls = berth_intervals(calls_latest).select("id_berco", F.to_date("s").alias("day"), "s", "e", F.lit(1).alias("calls"))
+    return _merged(_merged(calls, "id_berco", "day"), "id_berco").select(
+        "id_berco", F.col("s").alias("period_start"), F.col("e").alias("period_end"), "calls"
     )
-    return numbered.groupBy("id_berco", "period").agg(
-        F.min("s").alias("period_start"),
-        F.max("e").alias("period_end"),
-        F.count(F.lit(1)).alias("calls"),
-    ).select("id_berco", "period_start", "period_end", "calls")

@@ -15,19 +15,19 @@ the exchange the way a ``row_number`` window would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    TimestampNTZType,
+)
 
-
-def _version_key(df: DataFrame, key: str, time_col: str, year_col: str) -> Column:
-    rest = [f.name for f in df.schema.fields if f.name not in (key, time_col, year_col)]
-    parts = [F.col(time_col).alias("_k0"), F.col(year_col).alias("_k1")]
-    for i, name in enumerate(rest):
-        c = F.col(name)
-        dtype = df.schema[name].dataType
-        parts.append((c if isinstance(dtype, StringType) else c.cast("string")).alias(f"_k{i + 2}"))
-    return F.struct(*parts)
+# Types whose values can be had back from their text.
+_EXACT_AS_TEXT = (BooleanType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType)
 
 
 def latest_versions(
@@ -36,12 +36,29 @@ def latest_versions(
     time_col: str = "loaded_at",
     year_col: str = "file_year",
 ) -> DataFrame:
-    """One row per non-NULL-or-NULL ``key``: the greatest version, all columns kept."""
-    cols = df.columns
-    payload = F.struct(*[F.col(c) for c in cols if c != key])
-    best = F.max(F.struct(_version_key(df, key, time_col, year_col).alias("k"), payload.alias("v")))
+    """One row per non-NULL-or-NULL ``key``: the greatest version, all columns kept.
+
+    The row is rebuilt from the struct that is compared, so each column is
+    aggregated and shuffled once.
+    """
+    ordered = [time_col, year_col, *(c for c in df.columns if c not in (key, time_col, year_col))]
+    as_text = {c for c in ordered[2:] if isinstance(df.schema[c].dataType, _EXACT_AS_TEXT)}
+    compared = [F.col(c) if c in (time_col, year_col) else F.col(c).cast("string") for c in ordered]
+    carried = [c for c in ordered[2:] if c not in as_text]
+    place = {c: f"_k{i}" for i, c in enumerate(ordered)} | {c: f"_v{i}" for i, c in enumerate(carried)}
+    best = F.max(
+        F.struct(
+            *[c.alias(f"_k{i}") for i, c in enumerate(compared)],
+            *[F.col(c).alias(f"_v{i}") for i, c in enumerate(carried)],
+        )
+    )
     out = df.groupBy(key).agg(best.alias("_best"))
-    return out.select(*[F.col(key) if c == key else F.col(f"_best.v.{c}").alias(c) for c in cols])
+    return out.select(
+        *[
+            F.col(c) if c == key else F.col(f"_best.{place[c]}").cast(df.schema[c].dataType).alias(c)
+            for c in df.columns
+        ]
+    )
 
 
 def latest_calls(calls: DataFrame) -> DataFrame:

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.session import arrow_batch_rows, work_folder
-
-# Rows (whole archives or member files) per Arrow batch sent to a Python worker.
-FILE_ROWS_PER_BATCH = 4
 from portflow.sinks import landing
 from portflow.sources import archives as ar
 from portflow.sources import members as mb
 from portflow.sources.tables import landing_archives
 
+# Rows (whole archives or member files) per Arrow batch sent to a Python worker.
+FILE_ROWS_PER_BATCH = 4
+
 
-def expanded_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+def expanded_archives(spark: SparkSession, tables_dir: str, with_members: bool = True) -> DataFrame:
     """Every landed archive unpacked: one status row per archive and one row per file member."""
-    return ar.expand_archives(landing_archives(spark, tables_dir))
+    return ar.expand_archives(landing_archives(spark, tables_dir), with_members)
 
 
 def stage(df: DataFrame, path: str, arrow_rows: int | None = None) -> DataFrame:
@@ -50,12 +50,12 @@ def expand_tar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives that cannot be unpacked: 'unsupported' suffix or 'corrupt' content."""
-    return ar.archive_rejects(expanded_archives(spark, tables_dir)).select("archive_path", "reason")
+    return ar.archive_rejects(expanded_archives(spark, tables_dir, with_members=False)).select("archive_path", "reason")
 
 
 def discover_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years (digit-only archive names) with at least one readable archive holding files."""
-    st = ar.archive_status(expanded_archives(spark, tables_dir))
+    st = ar.archive_status(expanded_archives(spark, tables_dir, with_members=False))
     return (
         st.where((F.col("status") == ar.STATUS_OK) & (F.col("file_members") > 0))
         .select(ar.archive_year_col("archive_path").alias("year"))
@@ -80,7 +80,7 @@ def scan_skip_bad_files(
     """Rejected files of one subject: (archive_path, member, reason)."""
     m = ar.archive_members(expanded_archives(spark, tables_dir))
     m = m.where(F.col("member").rlike(rf"^\d+{subject}\.txt$")).withColumn("year", mb.member_year("member"))
-    v = mb.file_verdicts(mb.split_records(m))
+    v = mb.file_verdicts(mb.split_records(m, with_records=False))
     return v.where(F.col("status") == "rejected").select("archive_path", "member", "reason")
 
 
@@ -136,7 +136,7 @@ def empty_input_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     least one file of calls is accepted; a header-only file counts as accepted).
     """
     m = ar.archive_members(expanded_archives(spark, tables_dir)).withColumn("year", mb.member_year("member"))
-    v = mb.file_verdicts(mb.split_records(m))
+    v = mb.file_verdicts(mb.split_records(m, with_records=False))
     return v.agg(
         F.count_if(F.col("status") == "accepted").alias("accepted_files"),
         F.count_if(F.col("status") == "rejected").alias("rejected_files"),

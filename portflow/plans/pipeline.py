@@ -24,7 +24,7 @@ from portflow.functions.text import sentinel_to_null
 from portflow.operators import facts
 from portflow.operators.quality import DECLARED_TEXT_LENGTHS, conform_types
 from portflow.plans.archives import FILE_ROWS_PER_BATCH, land_archives, stage
-from portflow.session import work_folder
+from portflow.session import landing_folder, work_folder
 from portflow.sinks import jdbc
 from portflow.sinks.delimited import read_delimited, write_delimited
 from portflow.sinks.landing import read_landed
@@ -35,7 +35,6 @@ from portflow.sources.tables import CARGO_MOVE_COLUMNS, landing_archives
 WAREHOUSE_URL_KEY = "spark.portflow.warehouse.url"
 WAREHOUSE_TABLE_KEY = "spark.portflow.warehouse.table"
 WAREHOUSE_DRIVER_KEY = "spark.portflow.warehouse.driver"
-LANDING_DIR_KEY = "spark.portflow.landing.dir"
 # Local default: an embedded in-memory database visible only to this JVM.
 LOCAL_WAREHOUSE_URL = "jdbc:derby:memory:portflow_warehouse;create=true"
 LOCAL_WAREHOUSE_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -263,7 +262,8 @@ def publish_landed(spark: SparkSession, landed_dir: str, root: str, wh: Warehous
     Silver datasets and the reports of rejected files and long values are written under ``root``.
     """
     records = stage(
-        mb.split_records(read_landed(spark, landed_dir)), os.path.join(root, "records"),
+        mb.split_records(read_landed(spark, landed_dir)).withColumn("subject", mb.member_subject("member")),
+        os.path.join(root, "records"),
         arrow_rows=FILE_ROWS_PER_BATCH,
     )
     records.where(F.col("status") == "rejected").select(
@@ -297,7 +297,7 @@ def archives_to_warehouse(
     """
     wh = warehouse or Warehouse.from_session(spark)
     root = work_dir or work_folder(spark, "archives-to-warehouse")
-    landed_dir = spark.conf.get(LANDING_DIR_KEY, None) or os.path.join(root, "landed")
+    landed_dir = landing_folder(spark, root)
     land_archives(
         landing_archives(spark, tables_dir),
         landed_dir,

@@ -74,6 +74,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+LANDING_DIR_KEY = "spark.portflow.landing.dir"
+
+
+def landing_folder(spark: SparkSession, root: str) -> str:
+    """The lasting folder for landed years if the session names one, else a folder under ``root``."""
+    return spark.conf.get(LANDING_DIR_KEY, None) or os.path.join(root, "landed")
+
+
 def tune_for_scale(
     spark: SparkSession,
     shuffle_partitions: int | None = None,

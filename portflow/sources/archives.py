@@ -102,7 +102,7 @@ def _members(data: bytes, fmt: str) -> Iterator[tuple[str, bytes]]:
     return _zip_members(data) if fmt == "zip" else _tar_members(data, fmt)
 
 
-def _expand_one(path: str, data: bytes | None) -> Iterator[pa.RecordBatch]:
+def _expand_one(path: str, data: bytes | None, with_members: bool) -> Iterator[pa.RecordBatch]:
     fmt = archive_format(path)
     if fmt is None:
         yield _row(path, STATUS_UNSUPPORTED, detail="unsupported archive suffix")
@@ -116,30 +116,30 @@ def _expand_one(path: str, data: bytes | None) -> Iterator[pa.RecordBatch]:
         yield _row(path, STATUS_CORRUPT, detail=f"{type(exc).__name__}: {exc}")
         return
     yield _row(path, STATUS_OK, length=count)
+    if not with_members:
+        return
     for name, body in _members(data, fmt):
         yield _row(path, STATUS_OK, member=name, content=body, length=len(body))
 
 
-def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("archive_path")
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            yield from _expand_one(paths[i].as_py(), contents[i].as_py())
-
-
-def expand_archives(archives: DataFrame) -> DataFrame:
-    """One status row per archive (member NULL) and one row per file member.
+def expand_archives(archives: DataFrame, with_members: bool = True) -> DataFrame:
+    """One status row per archive (member NULL) and, if asked for, one row per file member.
 
     ``status`` is 'ok', 'unsupported' (suffix not .zip/.tar/.tar.gz) or
     'corrupt' (cannot be opened or read completely); ``detail`` explains a
     rejection.  For the status row of a readable archive ``length`` is its
     number of file members; for a member row it is the member's byte length.
     """
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("archive_path"), batch.column("content")):
+                yield from _expand_one(path.as_py(), content.as_py(), with_members)
+
     # No repartition: shuffling would move every archive's bytes once more.
     # Tasks follow the scan's splits (Parquet row groups, sized by
     # spark.sql.files.maxPartitionBytes), so parallelism grows with the data.
-    return archives.select("archive_path", "content").mapInArrow(_expand_batches, EXPANDED_SCHEMA)
+    return archives.select("archive_path", "content").mapInArrow(expand, EXPANDED_SCHEMA)
 
 
 def archive_status(expanded: DataFrame) -> DataFrame:
