@@ -24,15 +24,16 @@ def _line_key(line: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """(line, first_id, first_chars) of lines found on at least ``min_sites`` sites.
+    """(line, first_id, first_text) of lines found on at least ``min_sites`` sites.
 
-    ``lines`` has columns doc_id, chars (of the document), site and line (any
-    groupable type).  The first document is the one with the smallest id.
+    ``lines`` has columns doc_id, text_key (a hash of the document's text), site
+    and line (any groupable type).  The first document is the one with the
+    smallest id.
     """
     spread = lines.groupBy("line").agg(
         F.approx_count_distinct("site", SKETCH_ERROR).alias("about"),
         F.min("doc_id").alias("first_id"),
-        F.min_by("chars", "doc_id").alias("first_chars"),
+        F.min_by("text_key", "doc_id").alias("first_text"),
     )
     spread = staged(spread.filter(F.col("about") >= min_sites / BAND[0]).filter("about > 1"), "line-spread")
     near = spread.filter(F.col("about") < min_sites * BAND[1])
@@ -45,7 +46,6 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def drop_shared_lines(
     docs: DataFrame,
     min_sites: int = 5,
-    copy_share: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
@@ -53,39 +53,31 @@ def drop_shared_lines(
     """``docs`` with its columns, without the lines that ``min_sites`` sites or more share.
 
     The document with the smallest id keeps such a line, so no line vanishes
-    from the corpus.  Every row stays, if need be with an empty text.  A document
-    that has ``copy_share`` of its characters or more in common with one earlier
-    document of like length is a copy rather than a page with boilerplate: it
-    keeps its text, for document-level deduplication.
+    from the corpus.  Documents with exactly that document's text keep it as well:
+    equal texts stay equal, for document-level deduplication.  All others lose the
+    line, however much of their text it makes up.  Every row stays, if need be with
+    an empty text.
     Lines are split at line feeds and compared byte for byte; blank lines always
     stay.  A null site counts as one site, null texts stay null, rows with a null
     id stay unchanged.  If there is an integer column ``n_chars``, it is brought
     up to date.
     """
     text = F.col(text_column)
-    cut = docs.select(
+    keyed = docs.select(
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.col(site_column).cast("string"), F.lit("")).alias("site"),
-        F.length(text).alias("chars"),
-        F.explode(F.split(text, "\n")).alias("own"),
-    ).filter(F.trim("own") != "")
-    lines = staged(
-        cut.select("doc_id", "site", "chars", F.length("own").alias("line_chars"), _line_key(F.col("own")).alias("line")),
-        "line-keys",
+        F.xxhash64(text).alias("text_key"),
+        text.alias("whole"),
     )
+    cut = keyed.select("doc_id", "site", "text_key", F.explode(F.split("whole", "\n")).alias("own")).filter(F.trim("own") != "")
+    lines = staged(cut.select("doc_id", "site", "text_key", _line_key(F.col("own")).alias("line")), "line-keys")
     shared = widespread_lines(lines, min_sites)
     hits = lines.withColumn("place", F.xxhash64("line")).join(shared.withColumn("place", F.xxhash64("line")), ["place", "line"])
-    # One exchange by document serves both aggregations.
-    by_first = hits.repartition("doc_id").groupBy("doc_id", "first_id").agg(
-        F.collect_set("line").alias("lines"),
-        (F.sum("line_chars") >= copy_share * F.max(F.greatest("chars", "first_chars"))).alias("is_copy"),
-    )
     drops = (
-        by_first.filter(F.col("doc_id") != F.col("first_id"))
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("lines")).alias("shared_lines"), F.max("is_copy").alias("is_copy"))
-        .filter(~F.col("is_copy"))
-        .select(F.col("doc_id").alias("shared_lines_id"), "shared_lines")
+        hits.filter((F.col("doc_id") != F.col("first_id")) & (F.col("text_key") != F.col("first_text")))
+        .repartition("doc_id")
+        .groupBy(F.col("doc_id").alias("shared_lines_id"))
+        .agg(F.collect_set("line").alias("shared_lines"))
     )
     drops = staged(drops, "shared-lines")
     kept = F.array_join(

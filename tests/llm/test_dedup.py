@@ -147,15 +147,17 @@ def test_shared_lines(spark):
 
 
 def test_copies_keep_their_text(spark):
+    """Equal texts stay whole; a page that adds a line of its own is no copy."""
     text = "the first line of a copied page\nthe second line of it"
     docs = _docs(spark, [text] * 10 + [text + "\nmore"], [f"s{i}" for i in range(11)])
-    assert [r["text"] for r in drop_shared_lines(docs).orderBy("doc_id").collect()] == [text] * 10 + [text + "\nmore"]
+    assert [r["text"] for r in drop_shared_lines(docs).orderBy("doc_id").collect()] == [text] * 10 + ["more"]
 
 
-def test_long_passage_leaves_short_pages(spark):
+@pytest.mark.parametrize("first_words", [200, 6])
+def test_long_passage_leaves_short_pages(spark, first_words):
     """A passage makes up most of each page, yet the pages are no copies of the first."""
     passage = _words(random.Random(3), 60)
-    own = [_words(random.Random(i), 200 if i == 0 else 6) for i in range(8)]
+    own = [_words(random.Random(i), first_words if i == 0 else 6) for i in range(8)]
     docs = _docs(spark, [f"{passage}\n{line}" for line in own], [f"s{i}" for i in range(8)])
     left = [r["text"] for r in drop_shared_lines(docs).orderBy("doc_id").collect()]
     assert left == [f"{passage}\n{own[0]}", *own[1:]]
