@@ -32,15 +32,21 @@ PIECES = (
 
 
 def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids, for a byte-level BPE ``tokenizer.json``."""
-    model = json.loads(tokenizer_json)["model"]
+    """A function from a text to its token ids, for a byte-level BPE ``tokenizer.json``.
+
+    The file's added tokens, such as an end-of-text mark, get their own ids where
+    a text holds them.
+    """
+    file = json.loads(tokenizer_json)
+    model, added = file["model"], file.get("added_tokens") or []
     byte = byte_of_symbol()
     merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
     order = dict.fromkeys([*byte, *merges])
     ranks = {bytes(byte[c] for c in token): rank for rank, token in enumerate(order)}
-    ids = np.array([model["vocab"][token] for token in order], "<u4")
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: ids[encoding.encode_to_numpy(text, disallowed_special=())]
+    ids = np.array([*(model["vocab"][token] for token in order), *(token["id"] for token in added)], "<u4")
+    marks = {token["content"]: len(order) + i for i, token in enumerate(added)}
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=marks)
+    return lambda text: ids[encoding.encode_to_numpy(text, allowed_special="all")]
 
 
 class Windows:

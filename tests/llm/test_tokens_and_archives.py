@@ -29,9 +29,7 @@ def tokenizer_json():
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(FILE)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(FILE)
 
 
 def test_ids_equal_the_tokenizer(tokenizer_json, tokenizer):
