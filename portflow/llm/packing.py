@@ -10,7 +10,9 @@ merged with those of other partitions.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,18 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from portflow.llm.common import byte_of_symbol, staged
 
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken's pattern search fails on runs of about a million white-space characters.
+LONG_RUN = 100_000
+#: Unicode's White_Space, as the split pattern has it; Python's own class also holds U+001C to U+001F.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A long run with the word after it.  No token reaches from a word into the white space behind it.
+LONG_SPACE = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{LONG_RUN},}}[^{SPACE}]*")
 #: Part-filled windows of so many partitions are merged by one task.
 MERGED_TOGETHER = 4096
 
@@ -35,7 +44,8 @@ def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, for a byte-level BPE ``tokenizer.json``.
 
     The file's added tokens, such as an end-of-text mark, get their own ids where
-    a text holds them.
+    a text holds them.  Very long runs of white space go through the slower
+    ``tokenizers``, everything else through tiktoken; the ids are the same.
     """
     file = json.loads(tokenizer_json)
     model, added = file["model"], file.get("added_tokens") or []
@@ -46,7 +56,18 @@ def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     ids = np.array([*(model["vocab"][token] for token in order), *(token["id"] for token in added)], "<u4")
     marks = {token["content"]: len(order) + i for i, token in enumerate(added)}
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=marks)
-    return lambda text: ids[encoding.encode_to_numpy(text, allowed_special="all")]
+    whole = cache(lambda: Tokenizer.from_str(tokenizer_json))
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+            parts.append(ids[encoding.encode_to_numpy(text[at : run.start()], allowed_special="all")])
+            parts.append(np.array(whole().encode(run.group(), add_special_tokens=False).ids, "<u4"))
+            at = run.end()
+        parts.append(ids[encoding.encode_to_numpy(text[at:], allowed_special="all")])
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+    return encode
 
 
 class Windows:

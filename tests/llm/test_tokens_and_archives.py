@@ -40,6 +40,12 @@ def test_ids_equal_the_tokenizer(tokenizer_json, tokenizer):
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("run", [" " * 1_500_000, "\n" * 1_500_000, " \n\u3000" * 50_000, "x" * 1_500_000])
+def test_long_runs(tokenizer_json, tokenizer, run):
+    text = f"a b{run}c <|endoftext|>{run}<|endoftext|>\x1c {run}\x1c d{run}"
+    assert text_encoder(tokenizer_json)(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once(spark, tokenizer_json, tokenizer):
     rng = random.Random(2)
     texts = [None, *ODD, *(" ".join(rng.choices(["the", "of", "tion", "x"], k=rng.randint(1, 400))) for _ in range(150))]
