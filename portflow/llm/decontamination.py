@@ -1,6 +1,7 @@
 """Finds benchmark items inside documents.
 
-Each document is read through windows as long as the items.  A window gets a
+Each document is read through windows as long as the items; a document that is
+shorter than an item is one window.  A window gets a
 64-bit SimHash of its word shingles, and an index over blocks of the items'
 fingerprints returns every item within a fixed number of bits.  Those candidates
 are verified by the exact similarity of the two shingle multisets.
@@ -59,7 +60,7 @@ def _votes(shingles: np.ndarray) -> np.ndarray:
     return np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.int32)
 
 
-def _prints(sums: np.ndarray, n: int) -> np.ndarray:
+def _prints(sums: np.ndarray, n: int | np.ndarray) -> np.ndarray:
     return np.packbits(2 * sums > n, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
@@ -105,36 +106,43 @@ class ItemIndex:
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item id, similarity, first word, words) of the best window of each text and item."""
         split = [words_of(text) for text in texts]
-        ends = np.cumsum([len(words) for words in split])
+        sizes = np.array([len(words) for words in split], np.int64)
+        ends = np.cumsum(sizes)
         get = self.numbers.get
         words = np.fromiter((get(w, 0) for own in split for w in own), np.int64, int(ends[-1]) if len(ends) else 0)
         shingles = _shingles(words)
-        owner = np.repeat(np.arange(len(split)), [len(own) for own in split])
+        owner = np.repeat(np.arange(len(split)), sizes)
         known = np.zeros(len(shingles), bool)
         full = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(words, SHINGLE_WORDS).all(1)) if len(shingles) else []
         full = np.asarray(full, np.int64)
         full = full[owner[full] == owner[full + SHINGLE_WORDS - 1]] if len(full) else full
         known[full] = np.isin(shingles[full], self.known)
         before = np.concatenate([[0], np.cumsum(known)])
+        # Texts with a shingle, each as one window: where it starts and its shingles.
+        texts_at, texts_n = (ends - sizes)[sizes >= SHINGLE_WORDS], sizes[sizes >= SHINGLE_WORDS] - SHINGLE_WORDS + 1
+        texts_known = before[texts_at + texts_n] - before[texts_at]
+        share = SIMILARITY / (1 + SIMILARITY)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for length, items in self.by_length.items():
             n = length - SHINGLE_WORDS + 1
-            if len(shingles) < n:
-                continue
-            # With s shingles in common of n each, the similarity is s / (2n - s).  Windows with too few
+            # With s shingles in common of n and m, the similarity is s / (n + m - s).  Windows with too few
             # shingles of any item cannot reach the limit and need no fingerprint.
-            least = np.ceil(2 * n * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-            at = np.flatnonzero(before[n:] - before[:-n] >= least)
+            at = np.flatnonzero(before[n:] - before[:-n] >= np.ceil(2 * n * share - 1e-9)) if len(shingles) >= n else texts_at[:0]
             at = at[owner[at] == owner[at + length - 1]]
-            for a, b in runs([n] * len(at), 1 << 17):
-                part = at[a:b]
-                own = _votes(shingles[part[:, None] + np.arange(n)].ravel()).reshape(len(part), n, 64).sum(1)
-                for window, item in zip(*self.within_radius(length, _prints(own, n))):
-                    start = int(part[window])
-                    found = similarity(shingles[start : start + n], items[item][1])
+            short = (texts_n < n) & (texts_known >= np.ceil((n + texts_n) * share - 1e-9))
+            starts = np.concatenate([at, texts_at[short]])
+            widths = np.concatenate([np.full(len(at), n), texts_n[short]])
+            for a, b in runs(widths.tolist(), 1 << 17):
+                part, wide = starts[a:b], widths[a:b]
+                first = np.cumsum(wide) - wide
+                votes = _votes(shingles[np.repeat(part - first, wide) + np.arange(wide.sum())])
+                own = np.add.reduceat(votes, first, axis=0)
+                for window, item in zip(*self.within_radius(length, _prints(own, wide[:, None]))):
+                    start, m = int(part[window]), int(wide[window])
+                    found = similarity(shingles[start : start + m], items[item][1])
                     key = (int(owner[start]), items[item][0])
                     if found >= SIMILARITY and (key not in best or found > best[key][0]):
-                        best[key] = (found, start, length)
+                        best[key] = (found, start, m + SHINGLE_WORDS - 1)
         for (text, item_id), (found, start, length) in best.items():
             yield text, item_id, found, start - int(ends[text] - len(split[text])), length
 
@@ -145,7 +153,7 @@ def benchmark_hits(
     """(doc_id, item_id, similarity, start_word, n_words) for each document that holds an item.
 
     ``items`` has columns item_id and text.  Item and window have the same number
-    of words; they match if their multisets of five-word shingles are similar to
+    of words, or the window is a whole document that is shorter; they match if their multisets of five-word shingles are similar to
     0.8 or more.  The best window is returned, the first of equals.  Items of
     fewer than five words have no shingle and are never found; nulls count as
     empty.  Items are read in blocks of ITEMS_AT_ONCE, and all documents are

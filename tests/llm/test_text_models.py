@@ -20,6 +20,16 @@ def _words(rng, n, letters="abcdefgh"):
     return ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n)]
 
 
+def test_documents_shorter_than_the_item():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(40)]
+    index = ItemIndex([(1, " ".join(words)), (2, " ".join(words[:12]))])
+    texts = [" ".join(words[a:b]) for a, b in [(0, 39), (1, 34), (0, 32), (0, 40), (0, 4), (0, 0)]]
+    got = {(text, item): rest for text, item, *rest in index.search(texts) if item == 1}
+    assert got == {(0, 1): [35 / 36, 0, 39], (1, 1): [29 / 36, 0, 33], (3, 1): [1.0, 0, 40]}
+    assert [hit[:3] for hit in index.search(texts[:1]) if hit[1] == 1] == [(0, 1, 35 / 36)]  # fewer words than the item in all
+
+
 def test_benchmark_hits(spark):
     rng = random.Random(1)
     items = [_words(rng, n) for n in (40, 41, 41, 12, 4)]
