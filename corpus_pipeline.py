@@ -26,15 +26,26 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own.  A row with a null id stays if
+    no row with an id is in its group; of repeated rows one stays; rows that share
+    an id but not their text are different documents.
+    """
+    rows = staged(docs.select("*", F.monotonically_increasing_id().alias("row_number")), "numbered-documents")
+    groups = simhash.near_duplicates(rows, queries.SHINGLE_WORDS, queries.MAX_BITS, id_column="row_number")
+    members = rows.select("doc_id", "row_number").join(groups.withColumnRenamed("doc_id", "row_number"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    hits = staged(benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct(), "leaks")
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that hold a benchmark item, found again by their text as ids may be null or repeated."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    found = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="text_key")
+    hits = staged(found.select(F.col("doc_id").alias("text_key")).distinct(), "leaks")
+    return keyed.join(hits, "text_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

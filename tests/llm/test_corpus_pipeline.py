@@ -21,3 +21,15 @@ def test_pipeline(spark, scratch):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).select("doc_id").distinct().collect()}
     assert kept == set(range(60)) - set(range(10, 23)) - {31}
+
+
+def test_null_and_repeated_ids(spark, scratch):
+    rng = random.Random(2)
+    a, b, c, d, item = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (3, b), (4, c), (4, c), (4, d), (None, item), (5, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(None, a), (3, b), (4, c), (4, d), (5, item)], key=str)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(rows[:7], key=str)
