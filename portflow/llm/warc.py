@@ -41,7 +41,7 @@ def _fields(lines: list[tuple[str, object]]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in lines if value is not None).encode()
 
 
-def record(page_id: int, url: str | None, html: str | None, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, html: str | None, digest: str, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member: the page, or a reference to a page with the same payload."""
     payload = (html or "").encode()
     http = b"HTTP/1.1 200 OK\r\n" + _fields([("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]) + b"\r\n"
@@ -49,7 +49,7 @@ def record(page_id: int, url: str | None, html: str | None, digest: str, refers_
     head = _fields(
         [
             ("WARC-Type", "response" if refers_to is None else "revisit"),
-            ("WARC-Record-ID", f"<urn:page:{page_id}>"),
+            ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"),
             ("WARC-Date", date),
             ("WARC-Target-URI", quote(url or "about:blank", safe="!#$%&'()*+,/:;=?@[]~")),
             ("WARC-Profile", None if refers_to is None else REVISIT_PROFILE),
@@ -83,7 +83,7 @@ def _split_fields(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _page(urn: str | None) -> int | None:
-    return int(urn.removeprefix("<urn:page:").removesuffix(">")) if urn else None
+    return int(urn.removeprefix("<urn:page:").removesuffix(">")) if urn and urn.startswith("<urn:page:") else None
 
 
 def read_record(member: bytes) -> tuple:
@@ -104,19 +104,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes ``pages`` (page_id, url, html) as WARC files into ``folder``; returns (path, records).
 
     Of pages with equal payloads the one with the largest page_id is stored, the
-    others refer to it.  Null html is an empty payload; a null url is written as
+    others refer to it.  Every row becomes one record: repeated rows are written
+    each, and a page with a null page_id is stored whole unless a page with an id
+    has its payload.  Null html is an empty payload; a null url is written as
     about:blank.  A retried task writes a new file, and only files of tasks that
     ended count, so the returned list, not the folder, says what belongs to the
     archive.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            payloads = [(html or "").encode() for html in batch.column(1).to_pylist()]
-            found = [pa.array([payload_digest(p) for p in payloads], pa.string()), pa.array(map(len, payloads), pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *found], ["page_id", "digest", "bytes"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, written = None, 0
         system, root = _open(folder)
@@ -126,19 +122,27 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     system.create_dir(root, recursive=True)
                     out = system.open_output_stream(path, compression=None)
-                out.write(record(row["page_id"], row["url"], row["html"], row["digest"], row["refers_to"], date))
+                digest = base64.b32encode(row["digest"]).decode()
+                out.write(record(row["page_id"], row["url"], row["html"], digest, row["refers_to"], date))
                 written += 1
         if out is not None:
             out.close()
             address = folder.rstrip("/") + path.removeprefix(root)
             yield pa.RecordBatch.from_arrays([pa.array([address]), pa.array([written], pa.int64())], ["path", "records"])
 
-    own = staged(pages.select("page_id", "html").mapInArrow(digests, "page_id long, digest string, bytes long"), "payload-digests")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    digest = F.unhex(F.sha1(payload)).alias("digest")
+    own = staged(pages.select("page_id", digest, F.octet_length(payload).alias("bytes")).distinct(), "payload-digests")
     first = own.groupBy("digest", "bytes").agg(F.max("page_id").alias("first_id"))
     place = F.xxhash64("digest").alias("place")
     kinds = own.select("*", place).join(first.select("*", place), ["place", "digest", "bytes"])
-    kinds = kinds.select("page_id", "digest", F.when(F.col("page_id") != F.col("first_id"), F.col("first_id")).alias("refers_to"))
-    rows = pages.select("page_id", "url", "html").join(kinds, "page_id")
+    # Only pages that refer to another one; the hash stands for null ids, too.
+    kinds = kinds.filter(~F.col("page_id").eqNullSafe(F.col("first_id"))).select(
+        F.xxhash64("page_id", "digest").alias("place"), F.col("page_id").alias("own_id"), F.col("digest").alias("own_digest"), "first_id"
+    )
+    keyed = pages.select("page_id", "url", "html", digest).withColumn("place", F.xxhash64("page_id", "digest"))
+    same = (keyed["place"] == kinds["place"]) & (F.col("digest") == F.col("own_digest")) & F.col("page_id").eqNullSafe(F.col("own_id"))
+    rows = keyed.join(kinds, same, "left").select("page_id", "url", "html", "digest", F.col("first_id").alias("refers_to"))
     return staged(rows.mapInArrow(write, "path string, records long"), "archive-files")
 
 

@@ -116,6 +116,15 @@ def test_archive_round_trip(spark, scratch):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_archive_of_null_and_repeated_ids(spark, scratch):
+    rows = [(None, "u", "a"), (None, "u", "a"), (None, "u", "b"), (1, "u", "b"), (7, "u", "c"), (7, "u", "c"), (7, "u", "d"), (2, "u", "c")]
+    files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch)
+    got = [(r["page_id"], r["payload_digest"], r["refers_to"], r["digest_ok"]) for r in warc.read_archives(files).collect()]
+    refers = [None, None, 1, None, None, None, None, 7]
+    want = [(i, warc.payload_digest(html.encode()), to, True) for (i, _, html), to in zip(rows, refers)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_damage_is_found():
     # Records damaged on purpose.
     good = warc.record(1, "u", "payload", warc.payload_digest(b"payload"), None, "2020-01-01T00:00:00Z")
