@@ -2,8 +2,8 @@
 
 Each function takes the session and a folder of ``<table>.parquet`` datasets:
 documents (doc_id, text, lang, source), pages (page_id, url, html), benchmark
-(item_id, text) and labels (doc_id, quality, toxic).  Tokenizer files come from
-the folder in the environment variable TOKENIZER_DIR.
+(item_id, text), labels (doc_id, quality, toxic) and embeddings (vec_id, embedding).
+Tokenizer files come from the folder in the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portflow.llm import exact_dedup, language_id, line_dedup, packing, quality, simhash, token_counts, toxicity, warc
+from portflow.llm.centroids import cluster_vectors
 from portflow.llm.decontamination import benchmark_hits
+from portflow.llm.lexical_search import index_documents, ranked_documents
+from portflow.llm.nearest_vectors import most_similar
 
 #: Near-duplicates: words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 3, 3
@@ -96,3 +99,18 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences."""
     pieces = packing.pack_documents(_table(spark, sf_dir, "documents"), byte_tokenizer(), END_ID, WINDOW)
     return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+
+
+def benchmark_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that say most of what a benchmark item says, for every item."""
+    return ranked_documents(index_documents(_table(spark, sf_dir, "documents")), _table(spark, sf_dir, "benchmark"), 10)
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings of 64 components in eight clusters."""
+    return cluster_vectors(_table(spark, sf_dir, "embeddings"), clusters=8, rounds=10, components=64, scale=1024, seed=3)
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most similar embeddings for every fiftieth one."""
+    return most_similar(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5, 256)
