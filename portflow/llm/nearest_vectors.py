@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, reading sorted lists only.
 
-Vectors are searched in blocks.  A block holds one list for each component, its
-vectors sorted by that component.  A query reads every list from the end that
-suits the sign of its own component.  What was read, and the value at which
-reading stopped, bound the score of every vector from both sides.  When no more
-than a few vectors can still reach the k best, reading stops and the scores of
-those few are worked out in full.
+Vectors are searched in blocks.  A block holds two lists for each component, its
+vectors sorted by that component from either end.  A query uses the list that
+suits the sign of its own component.  What the lists gave until reading stopped,
+and the values at which it stopped, bound the score of every vector from both
+sides.  When only a few vectors can still reach the k best, reading stops and
+the scores of those few are worked out in full.  Many queries read together, so
+that their bounds are products of matrices.
 """
 
 from __future__ import annotations
@@ -21,75 +22,101 @@ from portflow.llm.vectors import integer_vectors, matrix
 
 #: Queries that go to the executors at once: 64 components take 16 MB.
 QUERIES_AT_ONCE = 1 << 16
-#: Shares of its lists that a query reads before its bounds are looked at again.
-DEPTHS = (0.25, 0.5, 0.625, 0.75, 0.875)
+#: Bounds that a task holds at once.
+BOUNDS_AT_ONCE = 1 << 22
+#: Shares of the lists after which the bounds are looked at.
+DEPTHS = (0.25, 0.5, 0.75, 0.875)
 #: Vectors whose scores are cheaper to work out than to bound any closer, as a share of a block.
 FEW = 0.02
-#: Rounding errors of the bounds, relative to the largest possible score.
-SLACK = 1e-12
+
+
+class Best:
+    """The k best (vector, score) of each query so far, of equal scores those with the smallest ids."""
+
+    def __init__(self, queries: int, k: int):
+        self.k, self.queries = k, queries
+        self.query = self.ids = self.scores = np.zeros(0, np.int64)
+
+    def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        query, ids, scores = np.append(self.query, query), np.append(self.ids, ids), np.append(self.scores, scores)
+        order = np.lexsort((ids, -scores, query))
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        order = order[place < self.k]
+        self.query, self.ids, self.scores = query[order], ids[order], scores[order]
+
+    def bar(self) -> np.ndarray:
+        """The score that another vector must reach; none (minus infinity) while a query has fewer than k."""
+        end = np.searchsorted(self.query, np.arange(self.queries), "right")
+        full = np.bincount(self.query, minlength=self.queries) == self.k
+        bar = np.full(self.queries, -np.inf)
+        bar[full] = self.scores[end[full] - 1]
+        return bar
 
 
 class Block:
-    """Vectors with a sorted list of each component, in both directions."""
+    """Vectors with their sorted lists."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray):
-        by_id = np.argsort(ids, kind="stable")
-        self.ids, self.points = ids[by_id], points[by_id].astype(np.int64)
-        rising = np.argsort(self.points, axis=0, kind="stable").T
-        values = np.take_along_axis(self.points.T, rising, axis=1).astype(float)
-        #: [0] from the largest value down, [1] from the smallest up: a row for each component.
-        self.vectors = np.stack([rising[:, ::-1], rising])
-        self.values = np.stack([values[:, ::-1], values])
-
-    def best(self, query_id: int, query: np.ndarray, k: int, least: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, scores) of the k best other vectors; those below ``least`` may be missing."""
-        used = np.flatnonzero(query)
-        side, weight = (query[used] < 0).astype(int), query[used].astype(float)[:, None]
-        vectors, values = self.vectors[side, used], self.values[side, used]
-        others = self.ids != query_id
-        slack = SLACK * float(np.abs(weight).sum()) * max(float(np.abs(values[:, [0, -1]]).max(initial=0)), 1.0)
-        left = others
-        for depth in DEPTHS:
-            read = int(depth * len(self.ids))
-            if not read or not len(used):
-                break
-            seen, gain = vectors[:, :read].ravel(), weight * values[:, :read]
-            next_value, last_value = weight * values[:, read, None], weight * values[:, -1:]
-            upper = next_value.sum() + np.bincount(seen, (gain - next_value).ravel(), len(self.ids))
-            lower = last_value.sum() + np.bincount(seen, (gain - last_value).ravel(), len(self.ids))
-            bar = np.partition(lower[others], -k)[-k] if others.sum() >= k else -np.inf
-            left = others & (upper >= max(bar, -np.inf if least is None else least) - slack)
-            if left.sum() <= max(k, FEW * len(self.ids)):
+        self.ids, self.points = ids, points.astype(np.int64)
+        self.values = np.hstack([points, -points]).astype(np.float32)
+        self.lists = np.sort(self.values, axis=0)[::-1]
+        self.depth = 0
+
+    def _bounds(self, weights: np.ndarray, own: tuple[np.ndarray, np.ndarray], unread: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Scores (vector, query) if components not read until the values ``stop`` were ``unread``."""
+        scores = np.where(self.values > stop, self.values, unread) @ weights
+        scores[own] = -np.inf
+        return scores
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, bar: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, id, score) of all vectors that can be among the k best and reach ``bar``, and maybe of others."""
+        weights = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)]).astype(np.float32).T
+        # Rounding errors of single precision cannot push a bound below the score.
+        slack = 2.0**-23 * (len(weights) + 2) * weights.sum(0) * np.abs(self.lists[[0, -1]]).max(initial=0)
+        known = np.flatnonzero(np.isin(self.ids, query_ids))
+        row, query = np.nonzero(self.ids[known][:, None] == query_ids)
+        own, few = (known[row], query), max(k, FEW * len(self.ids)) * len(query_ids)
+        for self.depth in range(self.depth, len(DEPTHS)):
+            stop = self.lists[int(DEPTHS[self.depth] * len(self.ids))]
+            if np.isinf(bar).any() and len(self.ids) > k:
+                lower = self._bounds(weights, own, self.lists[-1], stop)
+                bar = np.maximum(bar, np.partition(lower, -k, axis=0)[-k] - slack)
+            left = self._bounds(weights, own, stop, stop) >= bar - slack
+            left[own] = False
+            if np.count_nonzero(left) <= few:
                 break
-        at = np.flatnonzero(left)
-        scores = self.points[at] @ query
-        top = np.argsort(-scores, kind="stable")[:k]  # rows are in the order of ids, which settles ties
-        return self.ids[at[top]], scores[top]
+        row, query = np.nonzero(left)
+        scores = np.zeros(len(row), np.int64)
+        step = BOUNDS_AT_ONCE // len(weights)
+        for a in range(0, len(row), step):
+            part = slice(a, a + step)
+            scores[part] = (self.points[row[part]] * queries[query[part]]).sum(1)
+        return query, self.ids[row], scores
 
 
 def _search(table: DataFrame, queries: list, k: int) -> DataFrame:
     """The k best rows of each task for each query."""
-    query_ids = np.array([row.vec_id for row in queries], np.int64)
     width = max(len(row.point) for row in queries)
     points = np.array([row.point + [0] * (width - len(row.point)) for row in queries], np.int32)
-    shared = table.sparkSession.sparkContext.broadcast((query_ids, points))
+    shared = table.sparkSession.sparkContext.broadcast((np.array([row.vec_id for row in queries], np.int64), points))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, points = shared.value
-        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(query_ids)
+        best, depth = Best(len(query_ids), k), 0
         for batch in batches:
             rows = matrix(batch.column(1))
             common = min(rows.shape[1], points.shape[1])
             block = Block(batch.column(0).to_numpy(), rows[:, :common])
-            for i, (query_id, point) in enumerate(zip(query_ids, points)):
-                ids, scores = best[i]
-                found = block.best(query_id, point[:common].astype(np.int64), k, int(scores[-1]) if len(scores) == k else None)
-                ids, scores = np.append(ids, found[0]), np.append(scores, found[1])
-                top = np.lexsort((ids, -scores))[:k]
-                best[i] = ids[top], scores[top]
-        counts = [len(ids) for ids, _ in best]
-        columns = [np.repeat(query_ids, counts), np.concatenate([ids for ids, _ in best]), np.concatenate([s for _, s in best])]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+            block.depth = depth
+            bar, found = best.bar(), []
+            step = max(1, BOUNDS_AT_ONCE // len(rows))
+            for a in range(0, len(query_ids), step):
+                part = slice(a, a + step)
+                query, ids, scores = block.search(query_ids[part], points[part, :common].astype(np.int64), k, bar[part])
+                found.append((query + a, ids, scores))
+            best.add(*map(np.concatenate, zip(*found)))
+            depth = min(block.depth, len(DEPTHS) - 1)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (query_ids[best.query], best.ids, best.scores)], ["query_id", "vec_id", "score"])
 
     return table.mapInArrow(search, "query_id long, vec_id long, score long")
 

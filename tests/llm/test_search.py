@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from portflow.llm import queries
 from portflow.llm.centroids import Centroids, cluster_vectors, rotated
 from portflow.llm.lexical_search import BLOCK, index_documents, packed, ranked_documents, unpacked
-from portflow.llm.nearest_vectors import Block, most_similar
+from portflow.llm.nearest_vectors import Best, Block, most_similar
 
 VECTORS = "vec_id long, embedding array<float>, score string, lead int"
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -115,13 +115,17 @@ def test_most_similar_of_few(spark):
 def test_reading_stops_early_without_loss():
     rng = np.random.default_rng(2)
     points = rng.integers(-100, 100, (3000, 8))
-    block = Block(np.arange(3000), points)
-    for i in range(0, 3000, 150):
-        ids, scores = block.best(i, points[i], 5, None)
-        want = _best(np.arange(3000), points, i, points[i], 5)
-        assert list(zip(ids.tolist(), scores.tolist())) == want
-        ids, scores = block.best(i, points[i], 5, want[2][1])
-        assert list(zip(ids.tolist(), scores.tolist()))[:3] == want[:3]
+    ids, asked = np.arange(3000), np.arange(0, 3000, 150)
+    block = Block(ids, points)
+    want = [_best(ids, points, i, points[i], 5) for i in asked]
+    for bar in (np.full(20, -np.inf), np.array([float(w[2][1]) for w in want])):
+        query, found, scores = block.search(asked, points[asked], 5, bar)
+        assert len(query) < 20 * 3000 / 5  # most scores were never worked out
+        best = Best(20, 5)
+        best.add(query, found, scores)
+        for i, w in enumerate(want):
+            own = best.query == i
+            assert list(zip(best.ids[own].tolist(), best.scores[own].tolist()))[:3] == w[:3]
 
 
 def _clusters(ids, points, k, rounds, seed):
