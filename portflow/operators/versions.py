@@ -15,7 +15,7 @@ the exchange the way a ``row_number`` window would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -64,3 +64,36 @@ def latest_versions(
 def latest_calls(calls: DataFrame) -> DataFrame:
     """Latest version of every call id (the current call table)."""
     return latest_versions(calls, "id_atracacao", "loaded_at", "file_year")
+
+
+def revision_history(
+    df: DataFrame, key: str = "id_atracacao", time_col: str = "loaded_at", year_col: str = "file_year"
+) -> DataFrame:
+    """Every version of every ``key``: what it said, from when to when it held, and what changed.
+
+    Rows are compared with the one before them in the order of
+    ``latest_versions``; a row that differs from it in any column except its time
+    and year opens a version.  ``changed`` names the columns that differ from the
+    version before (none for the first).  Repeated rows collapse within tasks
+    before anything is sorted, so a key delivered very often costs one row per
+    different delivery.
+    """
+    compared = [c for c in df.columns if c not in (key, time_col, year_col)]
+    # Text needs no cast; every computed sort key makes the plan slower to optimise.
+    as_text = [F.col(c) if isinstance(df.schema[c].dataType, StringType) else F.col(c).cast("string") for c in compared]
+    order = Window.partitionBy(key).orderBy(time_col, year_col, *as_text)
+    before = F.lag(F.struct(*compared)).over(order)
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in compared]
+    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    versions = (
+        df.distinct().withColumn("_before", before).withColumn("changed", changed)
+        .filter(F.col("_before").isNull() | (F.size("changed") > 0))
+    )
+    return versions.select(
+        key,
+        F.row_number().over(order).alias("version"),
+        F.col(time_col).alias("valid_from"),
+        F.lead(time_col).over(order).alias("valid_to"),
+        "changed",
+        *compared,
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portflow.operators import call_analytics as ca
 from portflow.operators import cargo_analytics as cg
-from portflow.operators import facts, intervals, names, quality, sketches
-from portflow.operators.versions import latest_calls
+from portflow.operators import facts, intervals, names, quality, queues, sketches
+from portflow.operators.versions import latest_calls, revision_history
 from portflow.sources import tables as t
 
 
@@ -43,6 +43,16 @@ def current_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_calls(t.port_calls(spark, tables_dir))
 
 
+def call_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every call: what it said, when it held and which columns a revision changed."""
+    return revision_history(t.port_calls(spark, tables_dir))
+
+
+def anchorage_queue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ships waiting for a berth per installation and day, their hours and the longest queue."""
+    return queues.anchorage_queue_daily(current_calls(spark, tables_dir))
+
+
 # -- cargo analytics --------------------------------------------------------
 
 def monthly_port_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,16 +36,14 @@ def hours(a: str, b: str) -> str:
     return f"(date_diff('microsecond', {a}, {b}) / 3600000000.0)"
 
 
-_CALL_TEXT_ORDER = ", ".join(
-    f"CAST({c} AS VARCHAR) DESC NULLS LAST"
-    for c in [
-        "cdtup", "id_berco", "berco", "porto_atracacao", "apelido_instalacao",
-        "complexo_portuario", "tipo_autoridade", "data_atracacao", "data_chegada",
-        "data_desatracacao", "data_inicio_operacao", "data_termino_operacao", "tipo_operacao",
-        "tipo_navegacao", "nacionalidade_armador", "flag_mc_operacao", "terminal", "municipio",
-        "uf", "sguf", "regiao_geografica",
-    ]
-)
+_CALL_VALUES = [
+    "cdtup", "id_berco", "berco", "porto_atracacao", "apelido_instalacao",
+    "complexo_portuario", "tipo_autoridade", "data_atracacao", "data_chegada",
+    "data_desatracacao", "data_inicio_operacao", "data_termino_operacao", "tipo_operacao",
+    "tipo_navegacao", "nacionalidade_armador", "flag_mc_operacao", "terminal", "municipio",
+    "uf", "sguf", "regiao_geografica",
+]
+_CALL_TEXT_ORDER = ", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in _CALL_VALUES)
 
 # Latest version of each call id.
 CURRENT_CALLS_SQL = f"""
@@ -506,3 +504,30 @@ SELECT h.id_berco, h.month_start, c.calls, h.occupied_hours,
        h.occupied_hours / (day(last_day(h.month_start)) * 24.0) AS share
 FROM h JOIN c ON h.id_berco = c.id_berco AND h.month_start = c.month_start
 """
+
+CALL_REVISION_HISTORY_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id_atracacao ORDER BY loaded_at DESC NULLS LAST,
+                                        file_year DESC NULLS LAST, {_CALL_TEXT_ORDER}) AS n FROM port_calls),
+d AS (SELECT r.*, p.n IS NULL AS first, list_filter(
+             [{", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in _CALL_VALUES)}],
+             lambda x: x IS NOT NULL) AS differs
+      FROM r LEFT JOIN r p ON p.id_atracacao = r.id_atracacao AND p.n = r.n + 1)
+SELECT id_atracacao, CAST(row_number() OVER w AS INTEGER) AS version, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to, CASE WHEN first THEN [] ELSE differs END AS changed, {", ".join(_CALL_VALUES)}
+FROM d WHERE first OR len(differs) > 0 WINDOW w AS (PARTITION BY id_atracacao ORDER BY n DESC)
+"""
+
+ANCHORAGE_QUEUE_DAILY_SQL = f"""
+WITH q AS (SELECT id_atracacao, coalesce(cdtup, '<null>') AS place, {ts('data_chegada')} AS s, {ts('data_atracacao')} AS e
+           FROM ({CURRENT_CALLS_SQL})),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', s), date_trunc('day', e), INTERVAL 1 DAY)) AS day_start
+      FROM q WHERE e > s),
+c AS (SELECT place, CAST(day_start AS DATE) AS day, greatest(s, day_start) AS cs, least(e, day_start + INTERVAL 1 DAY) AS ce
+      FROM d WHERE greatest(s, day_start) < least(e, day_start + INTERVAL 1 DAY)),
+m AS (SELECT place, day, max(n) AS peak_queue
+      FROM (SELECT a.place, a.day, a.cs, count(*) AS n
+            FROM (SELECT DISTINCT place, day, cs FROM c) a JOIN c b ON a.place = b.place AND a.day = b.day AND b.cs <= a.cs AND b.ce > a.cs
+            GROUP BY ALL) GROUP BY ALL)
+SELECT nullif(place, '<null>') AS cdtup, day, count(*) AS ships, sum({hours('cs', 'ce')}) AS waiting_hours, any_value(peak_queue) AS peak_queue
+FROM c JOIN m USING (place, day) GROUP BY place, day
+"""

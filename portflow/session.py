@@ -51,22 +51,26 @@ ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Within the block, jobs run with another value of a runtime setting; it is restored after."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def arrow_batch_rows(spark: SparkSession, rows: int):
     """Within the block, Arrow batches sent to Python hold at most ``rows`` rows.
 
     Archive and member rows carry whole files, so the default of 10,000 rows
     per batch could put many large files into one Python worker at once.
-    Actions run inside the block pick the setting up; it is restored after.
     """
-    previous = spark.conf.get(ARROW_BATCH_KEY, None)
-    spark.conf.set(ARROW_BATCH_KEY, str(rows))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(ARROW_BATCH_KEY)
-        else:
-            spark.conf.set(ARROW_BATCH_KEY, previous)
+    return session_setting(spark, ARROW_BATCH_KEY, str(rows))
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

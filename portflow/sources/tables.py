@@ -72,3 +72,7 @@ def catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_archives")
+
+
+def subject_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "subject_archives")

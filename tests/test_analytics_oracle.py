@@ -44,6 +44,8 @@ CASES = {
     "berth_occupancy_daily": S.BERTH_OCCUPANCY_DAILY_SQL,
     "cargo_per_call_hour": S.CARGO_PER_CALL_HOUR_SQL,
     "berth_occupancy_monthly": S.BERTH_OCCUPANCY_MONTHLY_SQL,
+    "call_revision_history": S.CALL_REVISION_HISTORY_SQL,
+    "anchorage_queue_daily": S.ANCHORAGE_QUEUE_DAILY_SQL,
 }
 
 
