@@ -245,6 +245,35 @@ def jdbc_replace_atomic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdbc.read_table(spark, wh.url, wh.table, wh.properties)
 
 
+def publish_facts(berthing: DataFrame, cargo: DataFrame, warehouse: Warehouse, root: str, cargo_table: str, before_publish=None) -> None:
+    """Replaces the tables of both facts in one step, outlier markers as NULL.
+
+    Each fact is computed once, written under ``root``, and its columns are
+    declared long enough for its longest values.
+    """
+    tables = {}
+    for name, fact in ((warehouse.table, berthing), (cargo_table, cargo)):
+        clean = stage(sentinel_to_null(fact), os.path.join(root, name))
+        tables[name] = jdbc.Table(clean, jdbc.longest_texts(clean))
+    jdbc.replace_tables_atomic(tables, warehouse.url, warehouse.properties, before_publish=before_publish)
+
+
+def facts_to_warehouse(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None, cargo_table: str = "cargo_fact", before_publish=None
+) -> DataFrame:
+    """Publishes the berthing fact and the typed cargo fact together; returns the cargo table.
+
+    Readers of the warehouse see both old tables or both new ones.
+    """
+    from portflow.plans.analytics import berthing_fact, typed_cargo_fact
+
+    wh = warehouse or Warehouse.from_session(spark, "berthing_fact_with_cargo")
+    publish_facts(
+        berthing_fact(spark, tables_dir), typed_cargo_fact(spark, tables_dir), wh, work_folder(spark, "facts-load"), cargo_table, before_publish
+    )
+    return jdbc.read_table(spark, wh.url, cargo_table, wh.properties)
+
+
 # -- the whole job -----------------------------------------------------------
 
 def facts_from_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -283,6 +312,13 @@ def publish_landed(spark: SparkSession, landed_dir: str, root: str, wh: Warehous
     return records
 
 
+def published_calls(records: DataFrame) -> DataFrame:
+    """(file_year, calls): how many rows of the published berthing fact stem from each year's file of calls."""
+    calls, times = typed_calls(mb.subject_rows(records, "Atracacao")), typed_times(mb.subject_rows(records, "TemposAtracacao"))
+    rows = calls.select("id_atracacao", "file_year").join(times.select("id_atracacao"), "id_atracacao", "left")
+    return rows.groupBy("file_year").agg(F.count("*").alias("calls"))
+
+
 def archives_to_warehouse(
     spark: SparkSession,
     tables_dir: str,
@@ -331,12 +367,7 @@ def refresh_warehouse_by_delivery(
             records = publish_landed(spark, landed_dir, own, wh)
         except NothingReadable:
             records = stage(mb.split_records(read_landed(spark, landed_dir).limit(0)), os.path.join(own, "no-records"))
-        calls, times = typed_calls(mb.subject_rows(records, "Atracacao")), typed_times(mb.subject_rows(records, "TemposAtracacao"))
-        counts = (
-            calls.select("id_atracacao", F.col("file_year").alias("year"))
-            .join(times.select("id_atracacao"), "id_atracacao", "left")
-            .groupBy("year").agg(F.count("*").alias("calls"))
-        )
+        counts = published_calls(records).withColumnRenamed("file_year", "year")
         held = years.join(counts, "year", "left").join(
             brought.select("archive_path", F.lit(True).alias("new")).distinct(), "archive_path", "left"
         )
@@ -394,12 +425,16 @@ def upsert_berthing_fact(
 # -- warehouse steps on their own -------------------------------------------
 
 def jdbc_create_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the (empty) warehouse table from the berthing fact's columns and declared types."""
+    """Create an empty warehouse table that can hold every row of the berthing fact.
+
+    Text columns have their declared length, or that of their longest value if it is longer.
+    """
     from portflow.plans.analytics import berthing_fact
 
     wh = Warehouse.from_session(spark, "berthing_fact_created")
     fact = berthing_fact(spark, tables_dir)
-    jdbc.create_table(spark, wh.url, wh.table, fact.schema, wh.properties, DECLARED_TEXT_LENGTHS)
+    lengths = {name: max(longest, DECLARED_TEXT_LENGTHS.get(name, 0)) for name, longest in jdbc.longest_texts(fact).items()}
+    jdbc.create_table(spark, wh.url, wh.table, fact.schema, wh.properties, lengths)
     return jdbc.read_table(spark, wh.url, wh.table, wh.properties)
 
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from portflow.functions.text import sentinel_to_null
@@ -104,3 +105,22 @@ def test_missing_subject_files_give_empty_frame(spark, scratch):
 
     df = scan_subject_years(spark, scratch, "TemposAtracacao", [2020, 2021])
     assert df.count() == 0 and "t_estadia" in df.columns and "file_year" in df.columns
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_both_facts_are_published_together(spark, data_root, folder):
+    from portflow.plans.analytics import berthing_fact, typed_cargo_fact
+
+    tables, wh = os.path.join(data_root, folder), _warehouse("both")
+    berthing, cargo = sentinel_to_null(berthing_fact(spark, tables)), sentinel_to_null(typed_cargo_fact(spark, tables))
+    for _ in range(2):
+        got = pipeline.facts_to_warehouse(spark, tables, wh)
+        assert got.dtypes == cargo.dtypes and _bag(got) == _bag(cargo)
+        assert _bag(jdbc.read_table(spark, wh.url, wh.table, wh.properties)) == _bag(berthing)
+
+    def boom():
+        raise RuntimeError("injected write error")
+
+    with pytest.raises(jdbc.PublishError):
+        pipeline.facts_to_warehouse(spark, os.path.join(data_root, "sf0.01"), wh, before_publish=boom)
+    assert _bag(jdbc.read_table(spark, wh.url, "cargo_fact", wh.properties)) == _bag(cargo)
