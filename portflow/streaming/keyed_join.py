@@ -59,6 +59,10 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+#: Times keep their microseconds on the way through JSON.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 @dataclass(frozen=True)
 class KeyedJoin:
     """A parent/child left join: key, both sides' columns, and the fact projection
@@ -130,12 +134,12 @@ def start_keyed_join(
     child_schema = spark.read.parquet(child_dir).select(*spec.child_columns).schema
     key = F.col(spec.key)
     parents = _source(spark, parent_dir, parent_schema, max_files_per_trigger).select(
-        key.alias("key"), F.to_json(F.struct(*spec.parent_columns)).alias("parent"),
+        key.alias("key"), F.to_json(F.struct(*spec.parent_columns), JSON_TIMES).alias("parent"),
         F.lit(None).cast("string").alias("child"),
     )
     children = _source(spark, child_dir, child_schema, max_files_per_trigger).select(
         key.alias("key"), F.lit(None).cast("string").alias("parent"),
-        F.to_json(F.struct(*spec.child_columns)).alias("child"),
+        F.to_json(F.struct(*spec.child_columns), JSON_TIMES).alias("child"),
     )
     rows = parents.unionByName(children)
     keyed = rows.where(F.col("key").isNotNull()).groupBy("key").applyInPandasWithState(
@@ -170,7 +174,7 @@ def read_joined(
         log.where(F.col("key").isNull())
     )
     pairs = current.select(
-        F.from_json("parent", parent_schema).alias("p"), F.from_json("child", child_schema).alias("c")
+        F.from_json("parent", parent_schema, JSON_TIMES).alias("p"), F.from_json("child", child_schema, JSON_TIMES).alias("c")
     )
     own = [c for c in spec.child_columns if c not in spec.parent_columns]
     joined = pairs.select("p.*", *[F.col(f"c.{c}").alias(c) for c in own])
