@@ -47,11 +47,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
+def _shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Hashes of all shingles of a sequence of word numbers."""
-    n = len(words) - SHINGLE_WORDS + 1
+    n = len(words) - width + 1
     found = np.zeros(max(n, 0), np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(width):
         found = _mix(found * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(found)].astype(np.uint64) + np.uint64(1))
     return found
 
@@ -77,7 +77,11 @@ class ItemIndex:
         split = [(item_id, words_of(text)) for item_id, text in items]
         self.numbers = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for _, words in split for w in words))}
         self.by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
+        #: Items too short for a shingle: their ids by length and word numbers.
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
         for item_id, words in split:
+            if 0 < len(words) < SHINGLE_WORDS:
+                self.short.setdefault(len(words), {}).setdefault(tuple(self.numbers[w] for w in words), []).append(item_id)
             if len(words) >= SHINGLE_WORDS:
                 shingles = _shingles(np.array([self.numbers[w] for w in words]))
                 self.by_length.setdefault(len(words), []).append((item_id, shingles))
@@ -143,6 +147,14 @@ class ItemIndex:
                     key = (int(owner[start]), items[item][0])
                     if found >= SIMILARITY and (key not in best or found > best[key][0]):
                         best[key] = (found, start, m + SHINGLE_WORDS - 1)
+        for length, short in self.short.items():
+            grams = _shingles(words, length)
+            at = np.flatnonzero(np.isin(grams, np.concatenate([_shingles(np.array(own), length) for own in short])))
+            at = at[owner[at] == owner[at + length - 1]]
+            first = np.unique(np.stack([owner[at], grams[at].view(np.int64)]), axis=1, return_index=True)[1]
+            for start in at[first].tolist():
+                for item_id in short.get(tuple(words[start : start + length].tolist()), []):
+                    best[int(owner[start]), item_id] = (1.0, start, length)
         for (text, item_id), (found, start, length) in best.items():
             yield text, item_id, found, start - int(ends[text] - len(split[text])), length
 
@@ -153,10 +165,11 @@ def benchmark_hits(
     """(doc_id, item_id, similarity, start_word, n_words) for each document that holds an item.
 
     ``items`` has columns item_id and text.  Item and window have the same number
-    of words, or the window is a whole document that is shorter; they match if their multisets of five-word shingles are similar to
-    0.8 or more.  The best window is returned, the first of equals.  Items of
-    fewer than five words have no shingle and are never found; nulls count as
-    empty.  Items are read in blocks of ITEMS_AT_ONCE, and all documents are
+    of words, or the window is a whole document that is shorter; they match if
+    their multisets of five-word shingles are similar to 0.8 or more.  The best
+    window is returned, the first of equals.  Items of fewer than five words have
+    no shingle and are found word for word; those without a word and nulls are
+    never found.  Items are read in blocks of ITEMS_AT_ONCE, and all documents are
     searched for each block.  Repeated rows are searched each; no items or no
     documents give no rows.
     """

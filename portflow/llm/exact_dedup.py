@@ -100,7 +100,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Returns doc_id, keep_id (largest id of the group), group_size, kept and
     text_sha256.  Texts are compared byte for byte after no change; null counts
     as empty, and all empty texts are one group.  Repeated rows count as
-    documents of their own; of several with the largest id all are ``kept``.
+    documents of their own; of several with the largest id all are ``kept``, and so
+    are all copies of a text that no row with an id has.
     Other columns are ignored; an empty table gives no rows.
     """
     narrow = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -117,5 +118,5 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     place = F.xxhash64("recipe").alias("place")
     joined = named.select("*", place).join(groups.select("*", place), ["place", "recipe"])
     return joined.select(
-        "doc_id", "keep_id", "group_size", F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -8,7 +8,6 @@ classifiers do not change the answer.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -30,9 +29,6 @@ SHARPNESS = 20.0
 #: A prediction is ambiguous if the runner-up's score is this close.
 AMBIGUOUS = 0.2
 
-LETTER = re.compile(r"[^\W\d_]")
-
-
 def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 for each language."""
     if languages <= EXHAUSTIVE:
@@ -130,7 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            lettered = [bool(model.languages and LETTER.search(text)) for text in texts]
+            lettered = [bool(model.languages) and any(map(str.isalpha, text)) for text in texts]
             encoded = [text.encode() for text in texts]
             names, best, close = [], [], []
             for a, b in runs([len(t) for t in encoded], 1 << 20):

@@ -43,6 +43,23 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return found.drop("about")
 
 
+def _without(text: Column, dropped: Column) -> Column:
+    """``text`` without some lines, given by their rising positions after a leading -1.
+
+    What lies between two dropped lines is taken over in one piece, so the work
+    grows with the number of lines, not with its square.
+    """
+
+    def rest(lines: Column) -> Column:
+        def piece(at: Column, i: Column) -> Column:
+            return F.slice(lines, at + 2, F.coalesce(F.get(dropped, i + 1), F.size(lines)) - at - 1)
+
+        return F.array_join(F.flatten(F.transform(dropped, piece)), "\n")
+
+    # The one-element array has the text split once, not once for each piece.
+    return F.get(F.transform(F.array(F.split(text, "\n")), rest), F.lit(0))
+
+
 def drop_shared_lines(
     docs: DataFrame,
     min_sites: int = 5,
@@ -69,23 +86,21 @@ def drop_shared_lines(
         F.xxhash64(text).alias("text_key"),
         text.alias("whole"),
     )
-    cut = keyed.select("doc_id", "site", "text_key", F.explode(F.split("whole", "\n")).alias("own")).filter(F.trim("own") != "")
-    lines = staged(cut.select("doc_id", "site", "text_key", _line_key(F.col("own")).alias("line")), "line-keys")
+    cut = keyed.select("doc_id", "site", "text_key", F.posexplode(F.split("whole", "\n")).alias("at", "own")).filter(F.trim("own") != "")
+    lines = staged(cut.select("doc_id", "site", "text_key", "at", _line_key(F.col("own")).alias("line")), "line-keys")
     shared = widespread_lines(lines, min_sites)
     hits = lines.withColumn("place", F.xxhash64("line")).join(shared.withColumn("place", F.xxhash64("line")), ["place", "line"])
     drops = (
         hits.filter((F.col("doc_id") != F.col("first_id")) & (F.col("text_key") != F.col("first_text")))
-        .repartition("doc_id")
-        .groupBy(F.col("doc_id").alias("shared_lines_id"))
-        .agg(F.collect_set("line").alias("shared_lines"))
+        .repartition("doc_id", "text_key")
+        .groupBy(F.col("doc_id").alias("shared_lines_id"), F.col("text_key").alias("shared_lines_text"))
+        .agg(F.concat(F.array(F.lit(-1)), F.sort_array(F.collect_set("at"))).alias("shared_lines"))
     )
     drops = staged(drops, "shared-lines")
-    kept = F.array_join(
-        F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(drops["shared_lines"], _line_key(line))), "\n"
-    )
-    changed = F.when(drops["shared_lines"].isNotNull(), kept).otherwise(text)
+    changed = F.when(drops["shared_lines"].isNotNull(), _without(text, drops["shared_lines"])).otherwise(text)
     # The drops grow with the corpus, so one plan for every size: a sort-merge join, never a broadcast.
-    joined = docs.join(drops.hint("merge"), docs[id_column] == drops["shared_lines_id"], "left")
+    same = (docs[id_column] == drops["shared_lines_id"]) & (F.xxhash64(docs[text_column]) == drops["shared_lines_text"])
+    joined = docs.join(drops.hint("merge"), same, "left")
     columns = [changed.alias(c) if c == text_column else docs[c] for c in docs.columns]
     out = joined.select(*columns)
     return out.withColumn("n_chars", F.length(text_column).cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else out

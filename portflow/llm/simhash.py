@@ -15,6 +15,7 @@ evenly each partition spreads them.  A partition may get -1, which skips it.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import chain, combinations
 
@@ -30,6 +31,9 @@ from portflow.llm.components import connected_components
 BITS = 64
 #: Seed of XXH64, the hash of each shingle.
 SEED = 42
+#: Characters whose shingles are hashed at once.
+PIECE = 2 << 20
+WHITE_SPACE = re.compile(rb"[ \t-\r]")
 #: What reading one candidate costs against writing and sorting one probe.
 CANDIDATE_COST = 0.02
 PARTITION_COUNTS = (2, 3, 4)
@@ -40,28 +44,48 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(_majorities([text], shingle_words)[0])
 
 
+def _shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
+    """Hashes of all shingles; fewer words are one shingle, none hash to zero."""
+    joined = b" ".join(words)
+    if len(words) <= width:
+        return np.array([xxh64_intdigest(joined, SEED)] if words else [0], np.uint64)
+    space = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    starts = [0, *(space[: len(words) - width] + 1).tolist()]
+    ends = [*space[width - 1 :].tolist(), len(joined)]
+    return np.fromiter((xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts, ends)), np.uint64, len(starts))
+
+
+def _bits(hashes: np.ndarray) -> np.ndarray:
+    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+
+
 def _majorities(texts: list[str], width: int) -> np.ndarray:
-    hashes, counts = [], []
-    for text in texts:
-        words = text.encode().lower().split()  # bytes: A-Z only, and ASCII white space only
-        joined = b" ".join(words)
-        if len(words) <= width:
-            hashes.append(np.array([xxh64_intdigest(joined, SEED)] if words else [0], np.uint64))
-            counts.append(1)
-            continue
-        space = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-        starts = [0, *(space[: len(words) - width] + 1).tolist()]
-        ends = [*space[width - 1 :].tolist(), len(joined)]
-        hashes.append(
-            np.fromiter((xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts, ends)), np.uint64, len(starts))
-        )
-        counts.append(len(starts))
-    n = np.array(counts)
-    bits = np.unpackbits(np.concatenate(hashes).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.add.reduceat(bits, np.cumsum(n) - n, axis=0, dtype=np.int64)
+    # Bytes: A-Z only become small, and only ASCII white space separates words.
+    hashes = [_shingle_hashes(text.encode().lower().split(), width) for text in texts]
+    n = np.array([len(h) for h in hashes])
+    sums = np.add.reduceat(_bits(np.concatenate(hashes)), np.cumsum(n) - n, axis=0, dtype=np.int64)
     return np.packbits(2 * sums > n[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
+def _majority_of_long(text: str, width: int) -> np.ndarray:
+    """The same for one text, a piece at a time: memory grows with its bytes, not with its words."""
+    data, start, words = text.encode().lower(), 0, []
+    sums, n = np.zeros(BITS, np.int64), 0
+    while start < len(data):
+        space = WHITE_SPACE.search(data, start + PIECE)
+        end = space.start() if space else len(data)
+        words += data[start:end].split()
+        start = end
+        if len(words) >= width:
+            hashes = _shingle_hashes(words, width)
+            sums += _bits(hashes).sum(0, dtype=np.int64)
+            n += len(hashes)
+            words = words[len(words) - width + 1 :]  # the next shingles begin here
+    if not n:
+        return _majorities([text], width)
+    return np.packbits(2 * sums > n, bitorder="little").view(np.uint64)
+
+
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, fingerprint long) of every document, over its whole text.
 
@@ -74,7 +98,10 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            found = [_majorities(texts[a:b], shingle_words) for a, b in runs([len(t) for t in texts], 2 << 20)]
+            found = [
+                _majority_of_long(texts[a], shingle_words) if len(texts[a]) > PIECE else _majorities(texts[a:b], shingle_words)
+                for a, b in runs([len(t) for t in texts], PIECE)
+            ]
             values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "fingerprint"])
 

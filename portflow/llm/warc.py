@@ -72,32 +72,41 @@ def members(stream) -> Iterator[bytes]:
         if inflate.eof:
             yield b"".join(parts)
             inflate, parts = zlib.decompressobj(31), []
-    if any(parts):
+    if parts:
         raise ValueError("the archive ends inside a record")
 
 
 def _split_fields(data: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = data.partition(b"\r\n\r\n")
-    lines = (line.partition(": ") for line in head.decode().split("\r\n")[1:])
-    return {name.lower(): value for name, _, value in lines}, rest
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
 
 
 def _page(urn: str | None) -> int | None:
     return int(urn.removeprefix("<urn:page:").removesuffix(">")) if urn and urn.startswith("<urn:page:") else None
 
 
-def read_record(member: bytes) -> tuple:
-    """A record's columns (see RECORDS) and its payload, which is None for a revisit."""
+def read_record(member: bytes) -> tuple[tuple, bytes | None] | None:
+    """A record's columns (see RECORDS) and its payload, which is None for a revisit.
+
+    None for records that hold no page, such as ``warcinfo`` and ``request``.  A
+    record without a digest gets that of its payload.
+    """
     head, rest = _split_fields(member)
-    length = int(head["content-length"])
+    length = int(head.get("content-length", -1))
     if not member.startswith(b"WARC/") or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"record {head.get('warc-record-id')}: its length is not {length}")
+    kind = head.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
     http, payload = _split_fields(rest[:length])
-    digest, kind = head["warc-payload-digest"].removeprefix("sha1:"), head["warc-type"]
     first = kind == "response"
-    whole = not first or (payload_digest(payload) == digest and len(payload) == int(http["content-length"]))
-    own = (_page(head["warc-record-id"]), head["warc-target-uri"], int(http["content-length"]), digest, kind)
-    return (*own, _page(head.get("warc-refers-to")), whole), payload if first else None
+    own = payload_digest(payload) if first else None
+    digest = head.get("warc-payload-digest", own or "").removeprefix("sha1:")
+    size = int(http.get("content-length", len(payload)))
+    whole = not first or (own == digest and len(payload) == size)
+    columns = (_page(head.get("warc-record-id")), head.get("warc-target-uri"), size, digest, kind, _page(head.get("warc-refers-to")), whole)
+    return columns, payload if first else None
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -151,7 +160,8 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
 
     Returns the columns of RECORDS and, if asked for, payload (null for
     revisits).  ``digest_ok`` is false if a payload does not match its digest or
-    length.  A record whose framing is wrong raises an error.
+    length.  Records that hold no page are passed over.  A record whose framing is
+    wrong and a file that ends inside a record raise an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +179,9 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                 rows, held = [], 0
                 with system.open_input_stream(path, compression=None) as stream:
                     for member in members(stream):
-                        rows.append(found := read_record(member))
-                        if not with_payload:
-                            rows[-1] = (found[0], None)
+                        if (found := read_record(member)) is None:
+                            continue
+                        rows.append(found if with_payload else (found[0], None))
                         held += len(member) if with_payload else 200
                         if held > 16 << 20:
                             yield batch_of(rows)

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from portflow.llm import simhash
 from portflow.llm.components import connected_components
 from portflow.llm.exact_dedup import MAX_CHUNK, cut_ends, exact_duplicates
 from portflow.llm.line_dedup import drop_shared_lines
@@ -50,6 +51,12 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(_docs(spark, [])).count() == 0
 
 
+def test_copies_without_an_id_stay(spark):
+    rows = [(None, "a"), (None, "a"), (None, "b"), (3, "b")]
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["keep_id"], r["kept"]) for r in got} == {(None, None, True), (None, 3, False), (3, 3, True)}
+
+
 def _reference_fingerprint(text, width):
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
     for space in "\t\n\r\x0b\x0c":
@@ -67,6 +74,14 @@ def test_fingerprint(text):
     assert fingerprint(text, 3) == _reference_fingerprint(text, 3)
 
 
+def test_long_texts_are_fingerprinted_in_pieces(monkeypatch):
+    rng = random.Random(5)
+    monkeypatch.setattr(simhash, "PIECE", 50)
+    for text in (_words(rng, 400), "x" * 300, "x" * 300 + " y", " " * 200, "a b " + "c" * 200 + " d e", _words(rng, 60) + " " * 99):
+        for width in (1, 3, 5):
+            assert simhash._majority_of_long(text, width)[0] == _reference_fingerprint(text, width)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     base = _words(rng, 300).split()
@@ -163,6 +178,32 @@ def test_long_passage_leaves_short_pages(spark, first_words):
     assert left == [f"{passage}\n{own[0]}", *own[1:]]
 
 
+def test_lines_against_plain_python(spark):
+    rng = random.Random(4)
+    shared = [f"line {i}" for i in range(30)]
+    texts = ["\n".join(rng.choice([*shared, "", " ", f"own {i}"]) for _ in range(rng.randint(0, 12))) for i in range(150)]
+    sources = [rng.choice("abcdefgh") for _ in texts]
+    rows = [{line for line in text.split("\n") if line.strip(" ")} for text in texts]
+    want = []
+    for text in texts:
+        keep = []
+        for line in text.split("\n"):
+            holders = [i for i, own in enumerate(rows) if line in own]
+            spread = len({sources[i] for i in holders}) >= 5
+            if not spread or texts[holders[0]] == text:
+                keep.append(line)
+        want.append("\n".join(keep))
+    assert [r["text"] for r in drop_shared_lines(_docs(spark, texts, sources)).orderBy("doc_id").collect()] == want
+
+
+def test_very_many_shared_lines(spark):
+    """A hundred thousand shared lines in each text take seconds, not hours."""
+    directory = "\n".join(f"entry {i}" for i in range(100_000))
+    docs = _docs(spark, [f"{directory}\nkept {i}\n{directory}" for i in range(6)], [f"s{i}" for i in range(6)])
+    left = [r["text"] for r in drop_shared_lines(docs).orderBy("doc_id").collect()]
+    assert left[1:] == [f"kept {i}" for i in range(1, 6)] and len(left[0]) > 2 * len(directory)
+
+
 def test_threshold_is_exact(spark):
     """Lines on 4, 5 and 30 sites, each several times per site."""
     rows = [(f"line on {n} sites", f"s{s}") for n in (4, 5, 30) for s in range(n) for _ in range(3)]

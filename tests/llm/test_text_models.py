@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from portflow.llm import queries
 from portflow.llm.decontamination import ItemIndex, benchmark_hits, similarity, words_of
 from portflow.llm.language_id import codewords, identify_languages, train_languages
 from portflow.llm.quality import QualityModel, chain_marginals, score_quality, train_quality
@@ -30,6 +31,14 @@ def test_documents_shorter_than_the_item():
     assert [hit[:3] for hit in index.search(texts[:1]) if hit[1] == 1] == [(0, 1, 35 / 36)]  # fewer words than the item in all
 
 
+def test_items_of_few_words_are_found_word_for_word():
+    items = [(1, "alpha beta"), (2, "Beta."), (3, "beta"), (4, "alpha gamma"), (5, "...")]
+    texts = ["x beta alpha beta", "alpha", "beta alpha", "gamma alpha, gamma x", "", None]
+    assert sorted(ItemIndex(items).search(texts)) == [
+        (0, 1, 1.0, 2, 2), (0, 2, 1.0, 1, 1), (0, 3, 1.0, 1, 1), (2, 2, 1.0, 0, 1), (2, 3, 1.0, 0, 1), (3, 4, 1.0, 1, 2),
+    ]
+
+
 def test_benchmark_hits(spark):
     rng = random.Random(1)
     items = [_words(rng, n) for n in (40, 41, 41, 12, 4)]
@@ -49,7 +58,8 @@ def test_benchmark_hits(spark):
     rows = [(i, " ".join(words)) for i, words in enumerate(items)] + [(5, None), (6, "")]
     benchmark = spark.createDataFrame(rows, "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r for r in benchmark_hits(_frame(spark, texts), benchmark).collect()}
-    assert set(got) == {(0, 0), (1, 0), (2, 1), (6, 3), (6, 2)}
+    assert set(got) == {(0, 0), (1, 0), (2, 1), (4, 4), (6, 3), (6, 2)}
+    assert (got[4, 4]["similarity"], got[4, 4]["start_word"], got[4, 4]["n_words"]) == (1.0, 0, 4)
     assert (got[0, 0]["similarity"], got[0, 0]["start_word"], got[0, 0]["n_words"]) == (1.0, 500, 40)
     assert got[2, 1]["similarity"] == pytest.approx(33 / 41)
     assert benchmark_hits(_frame(spark, texts), benchmark.limit(0)).count() == 0
@@ -93,10 +103,10 @@ def test_languages(spark):
     docs = spark.createDataFrame([*rows, (900, None, "abc"), (901, "xe", None)], "doc_id long, lang string, text string")
     model = train_languages(docs.filter("doc_id % 4 < 4 and doc_id < 120 or doc_id >= 900"))
     assert model.languages == sorted(letters)
-    odd = spark.createDataFrame([(1000, None, None), (1001, None, ""), (1002, None, "12 !?"), (1003, None, "kmno " * 20_000)], docs.schema)
+    odd = spark.createDataFrame([(1000, None, None), (1001, None, ""), (1002, None, "12 !?"), (1004, None, "½ ² ①"), (1003, None, "kmno " * 20_000)], docs.schema)
     got = {r["doc_id"]: r for r in identify_languages(docs.union(odd), model).collect()}
     assert np.mean([got[i]["lang_pred"] == lang for i, lang, _ in rows if i >= 120]) > 0.97
-    assert [got[i]["lang_pred"] for i in (901, 1000, 1001, 1002, 1003)] == ["und"] * 4 + ["xd"]
+    assert [got[i]["lang_pred"] for i in (901, 1000, 1001, 1002, 1004, 1003)] == ["und"] * 5 + ["xd"]
     assert all(0 <= r["score"] <= 1 for r in got.values()) and got[1000]["ambiguous"]
     nothing = train_languages(docs.limit(0))
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
@@ -166,3 +176,15 @@ def test_toxicity(spark):
     assert got[602]["severity"] > 1.5 > 0.2 > got[600]["severity"]
     clean = score_severity(docs, train_severity(docs, labels.filter("label = 0")))
     assert clean.filter("toxic").count() == 0
+
+
+def test_held_out_documents_are_scored_right(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang", F.crc32(F.col("doc_id").cast("string")).alias("crc"))
+    languages = queries.document_languages(spark, tables).join(docs, "doc_id").collect()
+    assert len(languages) == docs.count() and all(r["held_out"] == (r["crc"] % 4 == 2) for r in languages)
+    assert np.mean([r["lang_pred"] == r["lang"] for r in languages if r["held_out"] and r["lang"]]) > 0.95
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    scored = queries.document_quality(spark, tables).join(docs, "doc_id").join(labels, "doc_id", "left").collect()
+    assert len(scored) == docs.count() and all(r["held_out"] == (r["crc"] % 3 == 1) for r in scored)
+    assert np.mean([r["predicted"] == r["quality"] for r in scored if r["held_out"] and r["quality"] is not None]) > 0.95

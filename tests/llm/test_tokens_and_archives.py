@@ -1,5 +1,6 @@
 """Packing, token counts and web archives: exact round trips and greedy matching by hand."""
 
+import gzip
 import io
 import os
 import random
@@ -135,4 +136,21 @@ def test_damage_is_found():
         warc.read_record(plain.replace(b"payload\r\n", b"payloa\r\n"))
     with pytest.raises(ValueError):
         list(warc.members(io.BytesIO(good + good[:-20])))
+    for kept in (1, 10, 19):
+        with pytest.raises(ValueError):
+            list(warc.members(io.BytesIO(good + good[:kept])))
     assert len(list(warc.members(io.BytesIO(good * 3)))) == 3
+
+
+def test_records_of_other_kinds_are_passed_over(spark, scratch):
+    """An archive as crawlers write it: it begins with a warcinfo record and its fields are sparse."""
+    def member(kind, block, *fields):
+        head = "\r\n".join(["WARC/1.0", f"WARC-Type:{kind}", *fields, f"Content-Length: {len(block)}"])
+        return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>page</p>"
+    with open(f"{scratch}/a.warc.gz", "wb") as file:
+        file.write(member("warcinfo", b"software: x\r\n") + member("request", b"GET / HTTP/1.1\r\n\r\n") + member("response", page, "WARC-Target-URI: http://a.example/"))
+    files = spark.createDataFrame([(f"{scratch}/a.warc.gz",)], "path string")
+    [row] = warc.read_archives(files).collect()
+    assert (row["page_id"], row["uri"], row["payload_bytes"], bytes(row["payload"]), row["digest_ok"]) == (None, "http://a.example/", 11, b"<p>page</p>", True)
