@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portflow.operators.unions import union_by_name, union_by_position
 from portflow.operators.versions import latest_calls
 from portflow.plans.pipeline import deliveries
-from portflow.sinks.merge import merge_batch, read_current
+from portflow.sinks.merge import current_parts, merge_batch, read_current
 from portflow.sources.tables import port_calls
 
 
@@ -33,6 +33,27 @@ def test_merge_is_independent_of_batching_and_idempotent(spark, data_root, scrat
     assert read_current(spark, many).groupBy("id_atracacao").count().where("count > 1").count() == 0
 
 
+def test_a_delivery_rewrites_only_the_parts_it_touches(spark, scratch):
+    rows = lambda ids, time: spark.createDataFrame([(i, time, 2024, f"at {time}") for i in ids], "id_atracacao long, loaded_at int, file_year int, berco string")
+    table = os.path.join(scratch, "parts")
+    assert read_current(spark, table) is None
+    merge_batch(spark, table, rows([], 0), part_keys=100)
+    assert read_current(spark, table).count() == 0
+    merge_batch(spark, table, rows([None, *range(-5, 1000)], 1), part_keys=100)
+    before = current_parts(spark, table)
+    assert len(before) == 11
+    merge_batch(spark, table, rows([7, 950, 1001], 2), part_keys=100)
+    after = current_parts(spark, table)
+    assert {p for p in after if after[p] != before.get(p)} == {0, 9, 10}
+    # A stop in the middle of a write leaves a version without its marker.
+    rows([8], 3).write.parquet(f"{table}/version=3/part=0")
+    os.remove(f"{table}/version=3/part=0/_SUCCESS")
+    got = {r.id_atracacao: r.loaded_at for r in read_current(spark, table).collect()}
+    assert got == {i: 1 for i in [None, *range(-5, 1000)]} | {7: 2, 950: 2, 1001: 2}
+    assert merge_batch(spark, table, rows([8], 3), part_keys=100) == 3
+    assert read_current(spark, table).where("loaded_at = 3").count() == 1 and read_current(spark, table).count() == len(got)
+
+
 def test_union_by_position_swaps_reordered_columns(spark):
     a = spark.createDataFrame([(1, "berth", "port")], "id int, berco string, porto string")
     b = spark.createDataFrame([(2, "port2", "berth2")], "id int, porto string, berco string")
