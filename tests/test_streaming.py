@@ -49,7 +49,7 @@ def test_totals_count_a_late_repeat_once(spark, scratch):
 
 def test_late_children_replace_the_unmatched_row(spark, scratch):
     pdir, cdir, root = (os.path.join(scratch, n) for n in ("p", "c", "state"))
-    t0 = dt.datetime(2024, 1, 1)
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0, 123456)
     moves = [_move(1, "0100", "90", "Conteinerizada", t0), _move(2, "0100", "90", "Solta", t0),
              _move(None, "0300", "5", "Solta", t0)]
     lines = [(1, "0201", "30", 2024), (1, "0901", "50", 2024), (None, "0999", "1", 2024)]
