@@ -41,11 +41,10 @@ def _day_start(day_col: str) -> F.Column:
     return F.col(day_col).cast("timestamp_ntz")
 
 
-def berth_occupancy_daily(calls_latest: DataFrame) -> DataFrame:
-    """Hours each berth is occupied per calendar day, overlaps counted once."""
-    iv = berth_intervals(calls_latest)
-    per_day = iv.select(
-        "id_berco", "id_atracacao", "s", "e",
+def occupied_by_day(periods: DataFrame) -> DataFrame:
+    """Calls and microseconds in which periods (id_berco, s, e) occupy each berth per calendar day, overlaps counted once."""
+    per_day = periods.select(
+        "id_berco", "s", "e",
         F.explode(F.sequence(F.to_date("s"), F.to_date("e"))).alias("day"),
     )
     one_day = F.expr("INTERVAL 1 DAY")
@@ -62,8 +61,15 @@ def berth_occupancy_daily(calls_latest: DataFrame) -> DataFrame:
     return (
         clipped.withColumn("h", contrib)
         .groupBy("id_berco", "day")
-        .agg(F.count(F.lit(1)).alias("calls"), (F.sum("h") / 3_600_000_000).alias("occupied_hours"))
-        .where(F.col("occupied_hours") > 0)
+        .agg(F.count(F.lit(1)).alias("calls"), F.sum("h").alias("microseconds"))
+        .where(F.col("microseconds") > 0)
+    )
+
+
+def berth_occupancy_daily(calls_latest: DataFrame) -> DataFrame:
+    """Hours each berth is occupied per calendar day, overlaps counted once."""
+    return occupied_by_day(berth_intervals(calls_latest)).select(
+        "id_berco", "day", "calls", (F.col("microseconds") / 3_600_000_000).alias("occupied_hours")
     )
 
 
@@ -170,7 +176,7 @@ def berth_turnaround_gaps(calls_latest: DataFrame) -> DataFrame:
     )
 
 
-def _merged(periods: DataFrame, *keys: str) -> DataFrame:
+def merged_periods(periods: DataFrame, *keys: str) -> DataFrame:
     """Periods (s, e, calls) of equal ``keys`` merged where they overlap or touch."""
     timeline = Window.partitionBy(*keys).orderBy("s", "e")
     opens = F.col("s") > F.max("e").over(timeline.rowsBetween(*_BEFORE))
@@ -190,6 +196,6 @@ def berth_busy_periods(calls_latest: DataFrame) -> DataFrame:
     with the time covered, not with the number of calls.
     """
     calls = berth_intervals(calls_latest).select("id_berco", F.to_date("s").alias("day"), "s", "e", F.lit(1).alias("calls"))
-    return _merged(_merged(calls, "id_berco", "day"), "id_berco").select(
+    return merged_periods(merged_periods(calls, "id_berco", "day"), "id_berco").select(
         "id_berco", F.col("s").alias("period_start"), F.col("e").alias("period_end"), "calls"
     )

@@ -11,10 +11,12 @@ needs no code.  The folder written holds
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portflow.operators import subject_reports as reports
 from portflow.plans.archives import FILE_ROWS_PER_BATCH
 from portflow.session import arrow_batch_rows, session_setting, work_folder
 from portflow.sources.subjects import SUBJECT_ROWS, subject_rows_of_archives
@@ -74,19 +76,45 @@ def profile_columns(rows: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def archives_to_tables(archives: DataFrame, root: str) -> DataFrame:
-    """Writes the tables of all subjects in ``archives`` under ``root`` and returns the profile of their columns."""
+def split_archives(archives: DataFrame, root: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Splits the subject files of ``archives`` into rows and writes them, and what was left out, under ``root``.
+
+    Returns SUBJECT_ROWS; with ``wanted``, records of other subjects are not kept.
+    """
     spark = archives.sparkSession
     path = os.path.join(root, "records")
     with arrow_batch_rows(spark, FILE_ROWS_PER_BATCH):
-        subject_rows_of_archives(archives).write.partitionBy("status", "subject").parquet(path)
+        subject_rows_of_archives(archives, wanted).write.partitionBy("status", "subject").parquet(path)
     rows = spark.read.schema(SUBJECT_ROWS).parquet(path)
-    accepted = rows.filter("status = 'accepted'")
     rows.filter("status in ('unreadable', 'rejected')").select("archive_path", "member", "reason").write.parquet(os.path.join(root, "rejects"))
+    return rows
+
+
+def archives_to_tables(archives: DataFrame, root: str) -> DataFrame:
+    """Writes the tables of all subjects in ``archives`` under ``root`` and returns the profile of their columns."""
+    rows = split_archives(archives, root)
+    accepted = rows.filter("status = 'accepted'")
     _write_tables(rows, accepted, root)
     return profile_columns(rows, accepted)
 
 
+def subject_columns(rows: DataFrame, subject: str, columns: dict[str, str]) -> DataFrame:
+    """The records of one subject in SUBJECT_ROWS: ``year`` of the file and ``columns`` (new name: name in the files).
+
+    A column that a file lacks is NULL.
+    """
+    of_subject = rows.filter(F.col("subject") == subject)
+    headers = of_subject.filter("status = 'accepted'").select("layout", "header").distinct()
+    fields = [F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1).alias(new) for new, name in columns.items()]
+    records = of_subject.filter("status = 'record'").select("member", "layout", "fields")
+    return records.join(F.broadcast(headers), "layout").select(file_year(), *fields)
+
+
+def file_year() -> Column:
+    """The digits that start a file's name."""
+    return F.regexp_extract("member", "^[0-9]+", 0).try_cast("int").alias("year")
+
+
 def read_subject(spark: SparkSession, root: str, subject: str) -> DataFrame:
     """The table of one subject that ``archives_to_tables`` wrote under ``root``."""
     row = spark.read.parquet(os.path.join(root, "table_list")).filter(F.col("subject") == subject).first()
@@ -98,3 +126,50 @@ def read_subject(spark: SparkSession, root: str, subject: str) -> DataFrame:
 def subjects_to_tables(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Turns every subject in the yearly archives into one table and profiles its columns."""
     return archives_to_tables(subject_archives(spark, tables_dir), target or work_folder(spark, "subjects"))
+
+
+# -- reports on subjects that no fact uses ------------------------------------
+
+def _wanted_rows(spark: SparkSession, tables_dir: str, target: str | None, name: str, *wanted: str) -> DataFrame:
+    return split_archives(subject_archives(spark, tables_dir), target or work_folder(spark, name), wanted)
+
+
+def ship_time_breakdown(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Hours that ships wait, operate and stand still per installation and year, with the main reason for stoppages."""
+    rows = _wanted_rows(spark, tables_dir, target, "ship-time", "Atracacao", "TemposAtracacaoParalisacao")
+    calls = subject_columns(rows, "Atracacao", {
+        "call_id": "IDAtracacao", "cdtup": "CDTUP", "arrival": "Data Chegada", "berthing": "Data Atracação",
+        "operation_start": "Data Início Operação", "operation_end": "Data Término Operação", "unberthing": "Data Desatracação",
+    })
+    stoppages = subject_columns(rows, "TemposAtracacaoParalisacao", {
+        "call_id": "IDAtracacao", "reason": "Motivo", "start": "Data Início", "end": "Data Término",
+    })
+    covered = rows.filter("status = 'accepted' and subject = 'TemposAtracacaoParalisacao'").select(file_year()).distinct()
+    return reports.ship_time_breakdown(calls, stoppages, covered)
+
+
+def inland_cargo_by_place(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Weight carried inland per waterway, river and region, by year and commodity, with its share of the place."""
+    kinds = {"waterway": ("Carga_Hidrovia", "Hidrovia"), "river": ("Carga_Rio", "Rio"), "region": ("Carga_Regiao", "Região")}
+    rows = _wanted_rows(spark, tables_dir, target, "inland-cargo", "Carga", *(subject for subject, _ in kinds.values()))
+    lines = {
+        kind: subject_columns(rows, subject, {"cargo_id": "IDCarga", "place": place, "moved": "Valor Movimentado"})
+        for kind, (subject, place) in kinds.items()
+    }
+    return reports.inland_cargo_by_place(lines, subject_columns(rows, "Carga", {"cargo_id": "IDCarga", "cd_mercadoria": "CDMercadoria"}))
+
+
+def published_occupancy_check(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Published minutes of berth occupancy per berth and day beside the time that calls imply."""
+    figures = {
+        "published": "TaxaOcupacao", "published_with_cargo": "TaxaOcupacaoComCarga", "published_by_operation": "TaxaOcupacaoTOAtracacao",
+    }
+    rows = _wanted_rows(spark, tables_dir, target, "published-occupancy", "Atracacao", *figures.values())
+    published = {
+        figure: subject_columns(rows, subject, {"id_berco": "IDBerco", "day": "Dia", "minutes": "Minutos Ocupados"})
+        for figure, subject in figures.items()
+    }
+    calls = subject_columns(rows, "Atracacao", {
+        "id_berco": "IDBerco", "data_atracacao": "Data Atracação", "data_desatracacao": "Data Desatracação",
+    })
+    return reports.published_occupancy_check(published, calls)

@@ -14,7 +14,7 @@ import hashlib
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -108,7 +108,7 @@ def _table(rows: int, **columns) -> pa.RecordBatch:
     )
 
 
-def _read_archive(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+def _read_archive(path: str, content: bytes, wanted: Collection[str] | None) -> Iterator[pa.RecordBatch]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         if broken := archive.testzip():
@@ -127,6 +127,8 @@ def _read_archive(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
             continue
         layout = hashlib.md5("\0".join(header).encode()).hexdigest()
         yield _table(1, **about, status="accepted", records=records, header=header, layout=layout)
+        if wanted is not None and named[1] not in wanted:
+            continue
         rows = _rows(archive, member)
         next(rows)
         for batch in _batches(rows) if records else []:
@@ -136,12 +138,15 @@ def _read_archive(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
             yield _table(len(batch), **about, status="record", layout=layout, fields=pa.ListArray.from_arrays(ends, values))
 
 
-def subject_rows_of_archives(archives: DataFrame) -> DataFrame:
-    """SUBJECT_ROWS of a table of archives (archive_path, content); empty fields are NULL."""
+def subject_rows_of_archives(archives: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """SUBJECT_ROWS of a table of archives (archive_path, content); empty fields are NULL.
+
+    Every file is checked and reported; with ``wanted``, records leave only for those subjects.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(*batch.columns):
-                yield from _read_archive(path.as_py(), content.as_py() or b"")
+                yield from _read_archive(path.as_py(), content.as_py() or b"", wanted)
 
     return archives.select("archive_path", "content").mapInArrow(read, SUBJECT_ROWS)
