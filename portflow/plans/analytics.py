@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portflow.operators import call_analytics as ca
 from portflow.operators import cargo_analytics as cg
-from portflow.operators import facts, intervals, names, quality, queues, sketches
+from portflow.operators import facts, intervals, names, quality, queues, sketches, vintages
 from portflow.operators.versions import latest_calls, revision_history
 from portflow.sources import tables as t
 
@@ -68,6 +68,11 @@ def cargo_by_operation_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def figures_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, time at berth and tonnage per installation and month, as known after each year's deliveries."""
+    return vintages.figures_by_vintage(t.port_calls(spark, tables_dir), t.cargo_moves(spark, tables_dir))
+
+
 def commodity_top10_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten commodities with the greatest gross tonnage in each file year."""
     return cg.commodity_top_by_year(t.cargo_moves(spark, tables_dir), 10)

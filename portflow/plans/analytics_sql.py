@@ -94,6 +94,31 @@ SELECT cdtup, CAST(year(b) AS INTEGER) AS year, CAST(month(b) AS INTEGER) AS mon
 FROM mv GROUP BY ALL
 """
 
+FIGURES_BY_VINTAGE_SQL = f"""
+WITH vintages AS (
+  SELECT vintage, lag(vintage) OVER (ORDER BY vintage) AS earlier
+  FROM (SELECT year(loaded_at) AS vintage FROM port_calls UNION SELECT year(loaded_at) FROM cargo_moves)),
+calls AS (
+  SELECT vintage, earlier, id_atracacao, cdtup, {ts('data_atracacao')} AS b, {ts('data_desatracacao')} AS u
+  FROM port_calls JOIN vintages ON year(loaded_at) <= vintage
+  QUALIFY row_number() OVER (
+    PARTITION BY vintage, id_atracacao
+    ORDER BY loaded_at DESC NULLS LAST, file_year DESC NULLS LAST, {_CALL_TEXT_ORDER}) = 1),
+cargo AS (
+  SELECT vintage, id_atracacao, sum({dec('vl_peso_carga_bruta')}) AS g
+  FROM {DISTINCT_MOVES} m JOIN vintages ON year(loaded_at) <= vintage GROUP BY ALL),
+figures AS (
+  SELECT vintage, earlier, cdtup, CAST(year(b) AS INTEGER) AS year, CAST(month(b) AS INTEGER) AS month, count(*) AS calls,
+         CAST(coalesce(sum(CASE WHEN u > b THEN date_diff('second', b, u) END), 0) AS BIGINT) AS berth_seconds,
+         CAST(sum(g) AS DECIMAL(28,2)) AS gross_weight
+  FROM calls LEFT JOIN cargo USING (vintage, id_atracacao) GROUP BY ALL)
+SELECT CAST(n.vintage AS INTEGER) AS vintage, n.cdtup, n.year, n.month, n.calls, n.berth_seconds, n.gross_weight,
+       CASE WHEN o.vintage IS NOT NULL THEN n.calls <> o.calls OR n.berth_seconds <> o.berth_seconds
+            OR n.gross_weight IS DISTINCT FROM o.gross_weight END AS revised
+FROM figures n LEFT JOIN figures o ON n.earlier = o.vintage AND n.cdtup IS NOT DISTINCT FROM o.cdtup
+ AND n.year IS NOT DISTINCT FROM o.year AND n.month IS NOT DISTINCT FROM o.month
+"""
+
 COMMODITY_TOP10_BY_YEAR_SQL = f"""
 WITH a AS (
   SELECT file_year, cd_mercadoria,
@@ -346,6 +371,15 @@ SELECT id_atracacao,
 # The current call table: the latest version of every call id.
 UPSERT_BERTHING_FACT_SQL = CURRENT_CALLS_SQL
 
+CURRENT_PORT_TABLES_SQL = f"""
+WITH cc AS ({CURRENT_CALLS_SQL})
+SELECT m.* REPLACE ({digits('m.teu')} AS teu, {digits('m.qt_carga')} AS qt_carga, {dec('m.vl_peso_carga_bruta')} AS vl_peso_carga_bruta),
+       cc.cdtup, cc.id_berco, {ts('cc.data_atracacao')} AS data_atracacao, {ts('cc.data_chegada')} AS data_chegada,
+       {ts('cc.data_desatracacao')} AS data_desatracacao, {ts('cc.data_inicio_operacao')} AS data_inicio_operacao,
+       {ts('cc.data_termino_operacao')} AS data_termino_operacao
+FROM {DISTINCT_MOVES} m LEFT JOIN cc ON m.id_atracacao = cc.id_atracacao
+"""
+
 STREAM_MONTHLY_CARGO_TOTALS_SQL = f"""
 SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month_start, cd_mercadoria, count(*) AS movements,
        CAST(coalesce(sum({dec('vl_peso_carga_bruta')}), 0) AS DECIMAL(28,2)) AS gross_weight

@@ -19,6 +19,7 @@ hold no current part can be deleted whenever no reader uses them.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,14 @@ def merge_batch(
     time_col: str = "loaded_at",
     year_col: str = "file_year",
     part_keys: int = PART_KEYS,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> int:
     """Merge ``batch`` into the table; returns the new version number.
 
+    ``combine`` makes the new rows of a part from its old rows and those of the
+    batch; by default the latest version of each key stays.  It must give the
+    same rows however deliveries are split, as ``DataFrame.distinct`` does.
+
     ``key`` is an integer column.  ``part_keys`` must stay the same for the life
     of a table.
     """
@@ -102,7 +108,8 @@ def merge_batch(
     schema, parts = _schema(spark, table_dir), current_parts(spark, table_dir)
     touched = [row[0] for row in batch.select(part_of(key, part_keys)).distinct().collect()]
     current = _read(spark, schema, [parts[p] for p in touched if p in parts])
-    merged = latest_versions(current.unionByName(batch.select(*schema.names)), key, time_col, year_col)
+    rows = current.unionByName(batch.select(*schema.names))
+    merged = combine(rows) if combine else latest_versions(rows, key, time_col, year_col)
     new = versions[-1] + 1 if versions else 0
     numbered = merged.withColumn("part", part_of(key, part_keys)).repartition("part")
     numbered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{table_dir}/version={new}")

@@ -12,6 +12,7 @@ CASES = {
     "cargo_fact": S.CARGO_FACT_SQL,
     "typed_cargo_fact": S.TYPED_CARGO_FACT_SQL,
     "monthly_port_throughput": S.MONTHLY_PORT_THROUGHPUT_SQL,
+    "figures_by_vintage": S.FIGURES_BY_VINTAGE_SQL,
     "commodity_top10_by_year": S.COMMODITY_TOP10_BY_YEAR_SQL,
     "container_share_by_port": S.CONTAINER_SHARE_BY_PORT_SQL,
     "navigation_type_mix": S.NAVIGATION_TYPE_MIX_SQL,
