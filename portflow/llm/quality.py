@@ -21,7 +21,9 @@ from portflow.llm.common import runs, training_sample
 
 #: Labelled documents that a model is fitted on at most, taken in the order of a hash of their id.
 MAX_TRAINING_ROWS = 4_000
-#: In training, longer documents are cut into chains of so many lines.
+#: In training, so many documents follow each other as one text, so that labels change within it.
+JOINED_DOCUMENTS = 4
+#: In training, longer texts are cut into chains of so many lines.
 CHAIN_LINES = 200
 STEPS = 400
 
@@ -150,27 +152,35 @@ def fit_chain(features: np.ndarray, count: np.ndarray, labels: np.ndarray, penal
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learns from the texts of ``docs`` and ``labels`` (doc_id, label 0 or 1).
 
-    At most MAX_TRAINING_ROWS documents are used.  The lines of a document carry
-    its label.  Rows without a label are ignored, null texts count as empty;
-    without rows every text scores one half.
+    At most MAX_TRAINING_ROWS documents are used, joined into texts in the order
+    of a hash.  The lines of a document carry its label; where documents meet, the
+    model learns how labels change from one line to the next.  Rows without a
+    label are ignored, null texts count as empty; without rows every text scores
+    one half.
     """
-    sample = training_sample(docs, labels, MAX_TRAINING_ROWS).repartition(8)
+    key = F.xxhash64("text")
+    sample = training_sample(docs, labels, MAX_TRAINING_ROWS).repartition(8, key).sortWithinPartitions(key, "label")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, quality in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                features, _, _ = line_features([text or ""])
+            texts, quality = [text or "" for text in batch.column(0).to_pylist()], batch.column(1).to_numpy()
+            for i in range(0, len(texts), JOINED_DOCUMENTS):
+                joined = texts[i : i + JOINED_DOCUMENTS]
+                features, _, _ = line_features(["\n".join(joined)])
+                of_lines = np.repeat(quality[i : i + JOINED_DOCUMENTS], [text.count("\n") + 1 for text in joined]).astype(np.int8)
                 for at in range(0, len(features), CHAIN_LINES):
                     part = features[at : at + CHAIN_LINES].astype(np.float32)
-                    yield pa.RecordBatch.from_arrays([pa.array([quality], pa.int32()), pa.array([part.tobytes()])], ["quality", "features"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([of_lines[at : at + CHAIN_LINES].tobytes()]), pa.array([part.tobytes()])], ["quality", "features"]
+                    )
 
-    chains = sample.mapInArrow(measure, "quality int, features binary").toPandas()
+    chains = sample.mapInArrow(measure, "quality binary, features binary").toPandas()
     width = OWN_FEATURES + 14
     if not len(chains):
         return QualityModel(np.zeros(width), np.zeros((2, 2)))
     parts = [np.frombuffer(f, np.float32).reshape(-1, width) for f in chains["features"]]
     count = np.array([len(p) for p in parts])
-    return fit_chain(np.concatenate(parts).astype(float), count, np.repeat(chains["quality"].to_numpy(), count))
+    return fit_chain(np.concatenate(parts).astype(float), count, np.frombuffer(b"".join(chains["quality"]), np.int8).astype(int))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

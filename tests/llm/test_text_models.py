@@ -140,9 +140,17 @@ def test_quality(spark):
     good = [i % 3 > 0 for i in range(300)]
     docs = _frame(spark, [page(g) for g in good] + [None, "", "\n\n", "word " * 50_000])
     labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good[:200])] + [(250, None), (301, 1)], "doc_id long, label int")
-    got = {r["doc_id"]: r for r in score_quality(docs, train_quality(docs, labels)).collect()}
+    model = train_quality(docs, labels)
+    got = {r["doc_id"]: r for r in score_quality(docs, model).collect()}
     assert len(got) == 304 and all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in got.values())
     assert np.mean([got[i]["predicted"] == good[i] for i in range(200, 300)]) > 0.97
+    told_apart = 0
+    for first in (True, False) * 50:
+        parts = page(first), page(not first)
+        _, lines, _ = model.scores(["\n".join(parts)])
+        split = parts[0].count("\n") + 1
+        told_apart += (lines[:split].mean() >= 0.5) == first and (lines[split:].mean() >= 0.5) != first
+    assert told_apart >= 90
     even = score_quality(docs, train_quality(docs, labels.limit(0)))
     assert {round(r["score"], 6) for r in even.collect()} == {0.5}
     assert score_quality(docs.limit(0), QualityModel(np.zeros(23), np.zeros((2, 2)))).count() == 0
