@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -111,19 +112,33 @@ class Windows:
 
 
 def _merge(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Best fit of part-filled windows, each as a whole: the window it joins and by how much it shifts."""
-    moved, targets = [], []
+    """Best fit of part-filled windows, each as a whole: the window it joins and by how much it shifts.
+
+    Open windows are kept by their free tokens, so a task's time grows with its
+    windows however many stay open.
+    """
+    by_room: list[list[int]] = [[] for _ in range(size)]
+    rooms: list[int] = []  # in order, those under which a window is open
     for batch in batches:
+        joined, shifts = [], []
         for window, tokens in zip(*(c.to_pylist() for c in batch.columns)):
-            fits = [t for t in targets if t[1] + tokens <= size]
-            target = max(fits, key=lambda t: t[1], default=None)
-            if target is None:
-                targets.append(target := [window, 0])
-            moved.append((window, target, target[1]))
-            target[1] += tokens
-    columns = zip(*((window, target[0], shift) for window, target, shift in moved))
-    if moved:
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["window_id", "sequence_id", "shift"])
+            at = bisect_left(rooms, tokens)
+            if at < len(rooms):
+                room = rooms[at]
+                target = by_room[room].pop()
+                if not by_room[room]:
+                    del rooms[at]
+            else:
+                room, target = size, window
+            joined.append(target)
+            shifts.append(size - room)
+            if left := room - tokens:
+                if not by_room[left]:
+                    insort(rooms, left)
+                by_room[left].append(target)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(joined, pa.int64()), pa.array(shifts, pa.int64())], ["window_id", "sequence_id", "shift"]
+        )
 
 
 def pack_documents(

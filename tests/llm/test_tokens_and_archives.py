@@ -7,12 +7,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from portflow.llm import warc
-from portflow.llm.packing import pack_documents, text_encoder
+from portflow.llm.packing import _merge, pack_documents, text_encoder
 from portflow.llm.token_counts import LongestMatch, byte_vocabulary, token_counts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -75,6 +76,23 @@ def _greedy(word, vocabulary):
     return count
 
 
+def test_merged_windows_go_where_they_fit_best():
+    rng, size = random.Random(3), 64
+    tokens = [rng.randint(1, size - 1) for _ in range(3000)]
+    batches = [
+        pa.RecordBatch.from_arrays([pa.array(range(i, i + 1000)), pa.array(tokens[i : i + 1000])], ["window_id", "window_tokens"])
+        for i in range(0, 3000, 1000)
+    ]
+    filled = {}
+    for row in pa.Table.from_batches(_merge(iter(batches), size)).to_pylist():
+        need = tokens[row["window_id"]]
+        fits = [t for t in filled.values() if t + need <= size]
+        assert row["shift"] == filled.get(row["sequence_id"], 0) == max(fits, default=0)
+        assert bool(fits) == (row["sequence_id"] != row["window_id"])
+        filled[row["sequence_id"]] = row["shift"] + need
+    assert sum(filled.values()) == sum(tokens)
+
+
 def test_longest_match_counts():
     rng = random.Random(3)
     for _ in range(40):
