@@ -16,9 +16,9 @@ import argparse
 import inspect
 import sys
 
-from portflow.plans import acquisition, analytics, archives, catalog, pipeline, steps
+from portflow.plans import acquisition, analytics, archives, catalog, current, pipeline, star, steps, subjects
 
-_MODULES = (acquisition, analytics, catalog, archives, pipeline, steps)
+_MODULES = (acquisition, analytics, catalog, archives, pipeline, steps, subjects, current, star)
 
 
 def jobs() -> dict[str, object]:

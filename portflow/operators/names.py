@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from portflow.functions.unicode import nfc_strip, nfc_strip_fold
 
+#: What describes an installation rather than a call.
+INSTALLATION_COLUMNS = [
+    "porto_atracacao", "apelido_instalacao", "complexo_portuario", "tipo_autoridade", "municipio", "uf", "sguf", "regiao_geografica",
+]
+
 
 def _spellings(calls: DataFrame) -> DataFrame:
     """Distinct (cdtup, porto_atracacao) with their row counts (pre-aggregated)."""
@@ -51,3 +56,24 @@ def normalize_port_names(calls: DataFrame) -> DataFrame:
         .agg(F.min("clean").alias("canonical"))
     )
     return raw.join(top, on="cdtup").select("cdtup", "porto_atracacao", "canonical")
+
+
+def installations(calls: DataFrame) -> DataFrame:
+    """One row per installation code, each column of INSTALLATION_COLUMNS in its canonical form.
+
+    Each column is settled on its own, as ``normalize_port_names`` does for port
+    names; it is NULL if the installation has no value there.  Rows are counted
+    by combination first, so only a few different ones per installation are
+    cleaned and shuffled on.
+    """
+    combinations = calls.where("cdtup is not null").groupBy("cdtup", *INSTALLATION_COLUMNS).agg(F.count("*").alias("n"))
+    values = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in INSTALLATION_COLUMNS])
+    spelled = (
+        combinations.select("cdtup", "n", F.explode(values).alias("v"))
+        .groupBy("cdtup", "v.attribute", "v.value").agg(F.sum("n").alias("n"))
+    )
+    counted = spelled.withColumn("clean", nfc_strip("value")).groupBy("cdtup", "attribute", "clean").agg(F.sum("n").alias("n"))
+    ranked = F.when(F.col("clean").isNotNull(), F.struct(-F.col("n"), "clean"))
+    return counted.groupBy("cdtup").agg(
+        *[F.min(F.when(F.col("attribute") == c, ranked)).getField("clean").alias(c) for c in INSTALLATION_COLUMNS]
+    )

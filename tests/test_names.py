@@ -2,11 +2,13 @@
 
 import os
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from portflow.operators.names import normalize_port_names, port_attribute_drift
+from portflow.operators.names import INSTALLATION_COLUMNS, normalize_port_names, port_attribute_drift
+from portflow.plans.analytics import berthing_fact
+from portflow.plans.star import berthing_star_schema
 from portflow.sources.tables import port_calls
 
 
@@ -38,3 +40,20 @@ def test_names_match_brute_force(spark, data_root, folder):
             expected[(c, p)] = canon
     got = {(r.cdtup, r.porto_atracacao): r.canonical for r in normalize_port_names(calls).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_star_names_each_installation_once(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    counts = defaultdict(Counter)
+    for row in port_calls(spark, tables).where("cdtup is not null").select("cdtup", *INSTALLATION_COLUMNS).collect():
+        for column in INSTALLATION_COLUMNS:
+            if row[column] is not None:
+                counts[row.cdtup, column][unicodedata.normalize("NFC", row[column]).strip()] += 1
+    name = {key: min(found, key=lambda v: (-found[v], v)) for key, found in counts.items()}
+    fact = berthing_fact(spark, tables)
+    want = Counter(
+        tuple(name.get((row.cdtup, c)) if c in INSTALLATION_COLUMNS else row[c] for c in fact.columns) for row in fact.collect()
+    )
+    star = berthing_star_schema(spark, tables)
+    assert star.columns == fact.columns and Counter(map(tuple, star.collect())) == want
