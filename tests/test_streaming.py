@@ -66,3 +66,16 @@ def test_late_children_replace_the_unmatched_row(spark, scratch):
     got = kj.read_joined(spark, kj.CARGO, root, m.schema, li.schema)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in cargo_fact(m, li).collect())
     assert got.count() == 4
+
+
+def test_pairs_are_made_by_the_stream_join_with_state_on_disk(spark, scratch):
+    pdir, cdir, root = (os.path.join(scratch, n) for n in ("p", "c", "state"))
+    moves = [_move(i, "0100", "90", "Conteinerizada", dt.datetime(2024, 1, 1)) for i in (1, 1, 2)]
+    spark.createDataFrame(moves, MOVE_SCHEMA).write.parquet(pdir)
+    spark.createDataFrame([(1, "0201", "30", 2024)], LINE_SCHEMA).write.parquet(cdir)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = kj.start_keyed_join(spark, kj.CARGO, pdir, cdir, root)
+    _run(query)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    [state] = query.lastProgress.stateOperators
+    assert state.operatorName == "symmetricHashJoin" and any("rocksdb" in name for name in state.customMetrics)
