@@ -35,13 +35,16 @@ def latest_versions(
     key: str = "id_atracacao",
     time_col: str = "loaded_at",
     year_col: str = "file_year",
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per non-NULL-or-NULL ``key``: the greatest version, all columns kept.
 
     The row is rebuilt from the struct that is compared, so each column is
-    aggregated and shuffled once.
+    aggregated and shuffled once.  ``within`` names columns that follow from the
+    key; rows already dealt by them are not shuffled at all.
     """
-    ordered = [time_col, year_col, *(c for c in df.columns if c not in (key, time_col, year_col))]
+    keys = (key, *within)
+    ordered = [time_col, year_col, *(c for c in df.columns if c not in (*keys, time_col, year_col))]
     as_text = {c for c in ordered[2:] if isinstance(df.schema[c].dataType, _EXACT_AS_TEXT)}
     compared = [F.col(c) if c in (time_col, year_col) else F.col(c).cast("string") for c in ordered]
     carried = [c for c in ordered[2:] if c not in as_text]
@@ -52,10 +55,10 @@ def latest_versions(
             *[F.col(c).alias(f"_v{i}") for i, c in enumerate(carried)],
         )
     )
-    out = df.groupBy(key).agg(best.alias("_best"))
+    out = df.groupBy(*keys).agg(best.alias("_best"))
     return out.select(
         *[
-            F.col(c) if c == key else F.col(f"_best.{place[c]}").cast(df.schema[c].dataType).alias(c)
+            F.col(c) if c in keys else F.col(f"_best.{place[c]}").cast(df.schema[c].dataType).alias(c)
             for c in df.columns
         ]
     )

@@ -97,7 +97,8 @@ def merge_batch(
 
     ``combine`` makes the new rows of a part from its old rows and those of the
     batch; by default the latest version of each key stays.  It must give the
-    same rows however deliveries are split, as ``DataFrame.distinct`` does.
+    same rows however deliveries are split, as ``DataFrame.distinct`` does, and
+    keep the column ``part`` that rows have besides their own.
 
     ``key`` is an integer column.  ``part_keys`` must stay the same for the life
     of a table.
@@ -108,9 +109,9 @@ def merge_batch(
     schema, parts = _schema(spark, table_dir), current_parts(spark, table_dir)
     touched = [row[0] for row in batch.select(part_of(key, part_keys)).distinct().collect()]
     current = _read(spark, schema, [parts[p] for p in touched if p in parts])
-    rows = current.unionByName(batch.select(*schema.names))
-    merged = combine(rows) if combine else latest_versions(rows, key, time_col, year_col)
+    # Dealt by part once, rows need no other shuffle to be combined and written.
+    rows = current.unionByName(batch.select(*schema.names)).withColumn("part", part_of(key, part_keys)).repartition("part")
+    merged = combine(rows) if combine else latest_versions(rows, key, time_col, year_col, within=("part",))
     new = versions[-1] + 1 if versions else 0
-    numbered = merged.withColumn("part", part_of(key, part_keys)).repartition("part")
-    numbered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{table_dir}/version={new}")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{table_dir}/version={new}")
     return new

@@ -1,6 +1,7 @@
 """Current-state merge laws and the two union flavours."""
 
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -54,6 +55,20 @@ def test_a_delivery_rewrites_only_the_parts_it_touches(spark, scratch):
     assert read_current(spark, table).where("loaded_at = 3").count() == 1 and read_current(spark, table).count() == len(got)
 
 
+def test_rows_are_shuffled_once_to_be_combined_and_written(spark, scratch):
+    rows = spark.createDataFrame([(1, 1, 2024, "a"), (1, 1, 2024, "a"), (250, 1, 2024, "b")], "id_atracacao long, loaded_at int, file_year int, berco string")
+    shuffles = []
+
+    def combine(found):
+        merged = found.distinct()
+        shuffles.extend(re.findall(r"Exchange hashpartitioning\((\w+)#", merged._jdf.queryExecution().executedPlan().toString()))
+        return merged
+
+    merge_batch(spark, os.path.join(scratch, "t"), rows, part_keys=100, combine=combine)
+    assert shuffles == ["part"]
+    assert _rows(read_current(spark, os.path.join(scratch, "t"))) == _rows(rows.distinct())
+
+
 def test_union_by_position_swaps_reordered_columns(spark):
     a = spark.createDataFrame([(1, "berth", "port")], "id int, berco string, porto string")
     b = spark.createDataFrame([(2, "port2", "berth2")], "id int, porto string, berco string")
