@@ -79,3 +79,28 @@ def test_pairs_are_made_by_the_stream_join_with_state_on_disk(spark, scratch):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
     [state] = query.lastProgress.stateOperators
     assert state.operatorName == "symmetricHashJoin" and any("rocksdb" in name for name in state.customMetrics)
+
+
+def test_a_partition_keeps_its_state_in_one_store(spark, scratch, monkeypatch):
+    t0 = dt.datetime(2024, 1, 1)
+    moves = spark.createDataFrame([_move(i, "0100", "90", "Conteinerizada", t0) for i in (1, 2)], MOVE_SCHEMA)
+    lines = spark.createDataFrame([(1, "0201", "30", 2024)], LINE_SCHEMA)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def stores(name, first_settings):
+        pdir, cdir, root = (os.path.join(scratch, name, n) for n in ("p", "c", "state"))
+        moves.write.parquet(pdir)
+        lines.limit(0).write.parquet(cdir)
+        with monkeypatch.context() as m:
+            m.setattr(kj, "STATE_SETTINGS", kj.STATE_SETTINGS | first_settings)
+            _run(kj.start_keyed_join(spark, kj.CARGO, pdir, cdir, root))
+        lines.write.mode("append").parquet(cdir)
+        query = kj.start_keyed_join(spark, kj.CARGO, pdir, cdir, root)
+        _run(query)
+        got = kj.read_joined(spark, kj.CARGO, root, moves.schema, lines.schema)
+        assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in cargo_fact(moves, lines).collect())
+        return query.lastProgress.stateOperators[0].numStateStoreInstances
+
+    assert stores("new", {}) == partitions
+    # A join that was begun with four stores for each partition goes on with them.
+    assert stores("begun before", {"spark.sql.streaming.join.stateFormatVersion": "2"}) == 4 * partitions
